@@ -7,7 +7,7 @@ read from the variant, so a numeric ``text`` is told apart from a string one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reasons a feed line is not a usable post, in the order they are checked.
@@ -36,47 +36,56 @@ def parse_variant(body: Column | str) -> Column:
     return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
 
 
-def post_columns(body: Column | str, v: Column | str) -> dict[str, Column]:
-    """Expressions for every output field of a feed line.
+def post_stages(df: DataFrame, body: str = "_body", v: str = "_v") -> DataFrame:
+    """Add the post's members and their types as columns, each looked up once.
 
     ``body`` is the line without its trailing CR and ``v`` its parsed variant
-    (see :func:`parse_variant`; project it once and pass the column, so the
-    parse is not repeated per field). Returns ``reason`` (null for a post)
-    plus ``post_id``, ``created_at``, ``user_id``, ``handle`` and ``text``.
+    (see :func:`parse_variant`). Adds ``reason`` (null for a post) and the
+    post fields ``post_id``, ``created_at``, ``user_id``, ``handle``, ``text``.
+    Members are extracted in one projection and typed in the next, so every
+    variant lookup runs once per line.
     """
-    body = F.col(body) if isinstance(body, str) else body
-    v = F.col(v) if isinstance(v, str) else v
-    trimmed = F.rtrim(body)
-    kind = _vtype(v)
+    members = df.select(
+        "*",
+        F.rtrim(F.col(body)).alias("_rt"),
+        _vtype(F.col(v)).alias("_kind"),
+        _member(F.col(v), "$.text").alias("_text_v"),
+        _member(F.col(v), "$.id").alias("_id_v"),
+        _member(F.col(v), "$.created_at").alias("_created_v"),
+        _member(F.col(v), "$.user").alias("_user_v"))
+    typed = members.select(
+        "*",
+        _vtype(F.col("_text_v")).alias("_text_k"),
+        _vtype(F.col("_id_v")).alias("_id_k"),
+        _vtype(F.col("_created_v")).alias("_created_k"),
+        _vtype(F.col("_user_v")).alias("_user_k"),
+        _vtype(_member(F.col("_user_v"), "$.id")).alias("_uid_k"),
+        _vtype(_member(F.col("_user_v"), "$.handle")).alias("_handle_k"))
+    kind = F.col("_kind")
     is_object = kind.startswith("OBJECT<")
     is_nested = is_object | kind.startswith("ARRAY<")
+    last = F.substring(F.col("_rt"), -1, 1)
     # The variant parser stops after the first complete value; anything but
     # white space after a top-level object or array makes the line malformed.
-    last = F.substring(trimmed, -1, 1)
-    parsed = v.isNotNull() & (~is_nested | (last == F.lit("}")) | (last == F.lit("]")))
-    text_v = _member(v, "$.text")
-    text_kind = _vtype(text_v)
-    reason = (F.when(F.regexp_replace(body, r"^\s+|\s+\z", "") == "", F.lit("empty"))
+    parsed = F.col(v).isNotNull() & (~is_nested | (last == F.lit("}")) | (last == F.lit("]")))
+    reason = (F.when(F.regexp_replace(F.col(body), r"^\s+|\s+\z", "") == "", F.lit("empty"))
               .when(~parsed, F.lit("not_json"))
               .when(~is_object, F.lit("not_object"))
-              .when(text_v.isNull() | (text_kind == "VOID"), F.lit("no_text"))
-              .when(text_kind != "STRING", F.lit("text_not_string")))
-    id_v = _member(v, "$.id")
-    created_v = _member(v, "$.created_at")
-    created_s = F.when(_vtype(created_v) == "STRING",
-                       F.try_variant_get(v, "$.created_at", "string"))
-    created_at = F.when(created_s.rlike(_ISO_INSTANT), F.try_to_timestamp(created_s))
-    user_is_object = _vtype(_member(v, "$.user")).startswith("OBJECT<")
-    uid_v = _member(v, "$.user.id")
-    handle_v = _member(v, "$.user.handle")
-    return {
-        "reason": reason,
-        "post_id": F.when(_vtype(id_v).isin(*_INTEGER_TYPES),
-                          F.try_variant_get(v, "$.id", "bigint")),
-        "created_at": created_at,
-        "user_id": F.when(user_is_object & _vtype(uid_v).isin(*_INTEGER_TYPES),
-                          F.try_variant_get(v, "$.user.id", "bigint")),
-        "handle": F.when(user_is_object & (_vtype(handle_v) == "STRING"),
-                         F.try_variant_get(v, "$.user.handle", "string")),
-        "text": F.when(reason.isNull(), F.try_variant_get(v, "$.text", "string")),
-    }
+              .when(F.col("_text_v").isNull() | (F.col("_text_k") == "VOID"), F.lit("no_text"))
+              .when(F.col("_text_k") != "STRING", F.lit("text_not_string")))
+    created_s = F.when(F.col("_created_k") == "STRING",
+                       F.try_variant_get(F.col("_created_v"), "$", "string"))
+    user_is_object = F.col("_user_k").startswith("OBJECT<")
+    out = typed.select(
+        *df.columns,
+        reason.alias("reason"),
+        F.when(F.col("_id_k").isin(*_INTEGER_TYPES),
+               F.try_variant_get(F.col("_id_v"), "$", "bigint")).alias("post_id"),
+        F.when(created_s.rlike(_ISO_INSTANT), F.try_to_timestamp(created_s)).alias("created_at"),
+        F.when(user_is_object & F.col("_uid_k").isin(*_INTEGER_TYPES),
+               F.try_variant_get(F.col("_user_v"), "$.id", "bigint")).alias("user_id"),
+        F.when(user_is_object & (F.col("_handle_k") == "STRING"),
+               F.try_variant_get(F.col("_user_v"), "$.handle", "string")).alias("handle"),
+        F.when(F.col("_text_k") == "STRING",
+               F.try_variant_get(F.col("_text_v"), "$", "string")).alias("text"))
+    return out

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwell.functions.clock import format_clock
-from sparkwell.functions.posts import parse_variant, post_columns, strip_cr
+from sparkwell.functions.posts import parse_variant, post_stages, strip_cr
 from sparkwell.functions.text import contains_word
 from sparkwell.operators.records import top_n_per_group
 from sparkwell.operators.summaries import top_k
@@ -26,17 +26,21 @@ POST_COLUMNS = ["line_id", "file_name", "line_no", "landed_at", "post_id", "crea
 def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split feed lines into (posts, dropped lines with ``reason``).
 
-    The JSON parse happens once per line in its own projection; every field
-    is then read from the parsed value.
+    The JSON parse happens once per line in its own projection and every
+    member is read from the parsed value once. Posts and drops are emitted by
+    a generator rather than a filter, so the optimizer cannot copy the parse
+    into a pushed-down filter condition.
     """
     staged = lines.withColumn("_body", strip_cr("value"))
     staged = staged.withColumn("_v", parse_variant("_body"))
-    cols = post_columns("_body", "_v")
-    tagged = staged.select("line_id", "file_name", "line_no", "landed_at",
-                           *[c.alias(name) for name, c in cols.items()])
-    posts = tagged.where(F.col("reason").isNull()).select(*POST_COLUMNS)
-    dropped = tagged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason")
-    return posts, dropped
+    tagged = post_stages(staged, "_body", "_v")
+    keys = ["line_id", "file_name", "line_no", "landed_at"]
+    fields = ["post_id", "created_at", "user_id", "handle", "text"]
+    post = F.when(F.col("reason").isNull(), F.array(F.struct(*fields)))
+    posts = tagged.select(*keys, F.inline(post))
+    drop = F.when(F.col("reason").isNotNull(), F.array(F.struct("reason")))
+    dropped = tagged.select("line_id", "file_name", F.inline(drop))
+    return posts.select(*POST_COLUMNS), dropped
 
 
 def track_keyword(posts: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:

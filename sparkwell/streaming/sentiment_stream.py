@@ -31,10 +31,20 @@ from sparkwell.sources.tables import SCHEMAS
 
 COUNTS_TYPE = ArrayType(StructType([StructField("label", StringType()),
                                     StructField("n", LongType())]))
-HISTORY_SCHEMA = StructType([
-    StructField("batch_id", LongType()), StructField("file_name", StringType()),
-    StructField("landed_at", TimestampType()), StructField("processed_at", TimestampType()),
-    StructField("counts", COUNTS_TYPE)])
+
+
+DROPS_TYPE = ArrayType(StructType([StructField("reason", StringType()),
+                                   StructField("n", LongType())]))
+
+
+def _history_schema() -> StructType:
+    return StructType([
+        StructField("batch_id", LongType()), StructField("file_name", StringType()),
+        StructField("landed_at", TimestampType()), StructField("processed_at", TimestampType()),
+        StructField("counts", COUNTS_TYPE)])
+
+
+HISTORY_SCHEMA = _history_schema()
 
 
 def read_post_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -83,30 +93,34 @@ def sentiment_batch_handler(model: SentimentModel, out_dir: str, term: str = DEF
     """The per-micro-batch work of the sentiment job.
 
     Writes ``classified/batch_id=N`` (line_id, post_id, created_at,
-    predicted), ``dropped/batch_id=N`` (malformed line counts per reason) and
-    ``history/batch_id=N`` (one entry per batch, also when nothing was
-    tracked). Only the per-label counts and the batch's file name and landing
+    predicted) and ``history/batch_id=N``: one entry per batch, also when
+    nothing was tracked, holding the label counts and the malformed-line
+    counts per reason. Only those counts and the batch's file name and landing
     time, a handful of values, reach the driver.
     """
     def handle(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        posts, dropped = parse_feed(lines)
-        tracked = track_keyword(posts, term)
-        if cap is not None:
-            tracked = cap_batch(tracked, cap)
-        classified = classify_posts(model, tracked).select(
-            "line_id", "post_id", "created_at", "predicted")
-        _write_batch(classified, f"{out_dir}/classified/batch_id={batch_id}")
-        _write_batch(dropped.groupBy("reason").agg(F.count(F.lit(1)).alias("n")),
-                     f"{out_dir}/dropped/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{out_dir}/classified/batch_id={batch_id}")
-        counts = sorted((r.predicted, r.n) for r in
-                        stored.groupBy("predicted").agg(F.count(F.lit(1)).alias("n")).collect())
-        info = lines.agg(F.min("file_name").alias("f"), F.min("landed_at").alias("t")).first()
+        lines = lines.persist()
+        try:
+            posts, dropped = parse_feed(lines)
+            tracked = track_keyword(posts, term)
+            if cap is not None:
+                tracked = cap_batch(tracked, cap)
+            classified = classify_posts(model, tracked).select(
+                "line_id", "post_id", "created_at", "predicted")
+            _write_batch(classified, f"{out_dir}/classified/batch_id={batch_id}")
+            stored = spark.read.parquet(f"{out_dir}/classified/batch_id={batch_id}")
+            counts = sorted((r.predicted, r.n) for r in
+                            stored.groupBy("predicted").agg(F.count(F.lit(1)).alias("n")).collect())
+            drops = sorted((r.reason, r.n) for r in
+                           dropped.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect())
+            info = lines.agg(F.min("file_name").alias("f"), F.min("landed_at").alias("t")).first()
+        finally:
+            lines.unpersist()
         entry = spark.createDataFrame(
-            [(int(batch_id), info.f, info.t, None, counts)], HISTORY_SCHEMA
+            [(int(batch_id), info.f, info.t, None, counts, drops)], _history_schema().add("dropped", DROPS_TYPE)
         ).withColumn("processed_at", F.current_timestamp()).drop("batch_id")
-        _write_batch(entry, f"{out_dir}/history/batch_id={batch_id}")
+        _write_batch(entry.coalesce(1), f"{out_dir}/history/batch_id={batch_id}")
     return handle
 
 
