@@ -78,3 +78,23 @@ def top_n_per_group(df: DataFrame, group: str, order_by: list, n: int,
     """
     w = Window.partitionBy(group).orderBy(*order_by)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n).drop(rank_col)
+
+
+def parse_labeled_lines(lines: DataFrame, label_index: int = 1, text_index: int = 3,
+                        quoted: bool = True, col: str = "value") -> DataFrame:
+    """Turn CSV corpus lines into (``label``, ``text``) rows.
+
+    With ``quoted`` the line is read as CSV (a quoted field may hold commas,
+    doubled quotes escape a quote); without it every comma splits, which cuts
+    a text at its first comma. Tokenise ``text`` with
+    :func:`sparkwell.functions.text.tokenize`.
+    """
+    width = max(label_index, text_index) + 1
+    if quoted:
+        schema = ", ".join(f"c{i} STRING" for i in range(width))
+        parsed = F.from_csv(F.col(col), schema, {"escape": '"', "mode": "PERMISSIVE"})
+        fields = [parsed[f"c{i}"] for i in range(width)]
+    else:
+        parts = F.split(F.col(col), ",", -1)
+        fields = [F.get(parts, i) for i in range(width)]
+    return lines.select(fields[label_index].alias("label"), fields[text_index].alias("text"))
