@@ -106,20 +106,30 @@ class SentimentModel:
             marks = r.marks_negation
         return cls(terms, priors, p_present, marks)
 
+    def _literals(self) -> tuple[Column, Column, float]:
+        """Vocabulary array, per-term weight array and base score difference,
+        built once per model and reused by every plan that scores with it."""
+        cached = getattr(self, "_cached_literals", None)
+        if cached is None:
+            log = math.log
+            base = {c: log(self.priors[c]) + sum(log(1 - p) for p in self.p_present[c])
+                    for c in self.labels}
+            delta = [(log(p1) - log(1 - p1)) - (log(p0) - log(1 - p0))
+                     for p1, p0 in zip(self.p_present[POSITIVE], self.p_present[NEGATIVE])]
+            vocab = _array_literal(self.terms).cast("array<string>")
+            weights = F.array(*[F.lit(w) for w in delta]) if delta else F.array().cast("array<double>")
+            cached = (vocab, weights, base[POSITIVE] - base[NEGATIVE])
+            self._cached_literals = cached
+        return cached
+
     def score_diff(self, tokens: Column) -> Column:
         """score(1) - score(0) for a token array."""
-        log = math.log
-        base = {c: log(self.priors[c]) + sum(log(1 - p) for p in self.p_present[c])
-                for c in self.labels}
-        delta = [(log(p1) - log(1 - p1)) - (log(p0) - log(1 - p0))
-                 for p1, p0 in zip(self.p_present[POSITIVE], self.p_present[NEGATIVE])]
-        vocab = _array_literal(self.terms).cast("array<string>")
-        weights = F.array(*[F.lit(w) for w in delta]) if delta else F.array().cast("array<double>")
-        present = present_terms(tokens, self.terms)
+        vocab, weights, base = self._literals()
+        present = F.array_intersect(tokens, vocab)
         gain = F.aggregate(
             present, F.lit(0.0),
             lambda acc, t: acc + F.element_at(weights, F.array_position(vocab, t).cast("int")))
-        return F.lit(base[POSITIVE] - base[NEGATIVE]) + gain
+        return F.lit(base) + gain
 
     def p_positive(self, tokens: Column) -> Column:
         """exp(score(1)) / sum over labels of exp(score(c))."""
