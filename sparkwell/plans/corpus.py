@@ -243,7 +243,7 @@ def sentiment_holdout_confusion(spark: SparkSession, data_dir: str, modulus: int
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------- check SQL (DuckDB)
 
 CORPUS_TAGGED_SQL = r"""
 WITH tagged AS (

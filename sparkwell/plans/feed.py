@@ -132,7 +132,7 @@ def approx_feed_lateness_quantiles(spark: SparkSession, data_dir: str,
         "n_posts", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"), "max_lateness")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------- check SQL (DuckDB)
 
 FEED_PARSED_SQL = r"""
 WITH body AS (

@@ -303,7 +303,7 @@ def trip_questions(spark: SparkSession, data_dir: str, base: str = DEFAULT_BASE,
     return read_latest(spark, f"{out}/answers")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------- check SQL (DuckDB)
 # Independent statements of what the trip queries return, over views named
 # after the input tables. Tests run them in DuckDB and compare.
 
