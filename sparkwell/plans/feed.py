@@ -23,17 +23,26 @@ POST_COLUMNS = ["line_id", "file_name", "line_no", "landed_at", "post_id", "crea
                 "user_id", "handle", "text"]
 
 
-def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split feed lines into (posts, dropped lines with ``reason``).
+def tag_feed_lines(lines: DataFrame) -> DataFrame:
+    """Every feed line with its drop ``reason`` (null for a post) and the post
+    fields (null for a dropped line).
 
     The JSON parse happens once per line in its own projection and every
-    member is read from the parsed value once. Posts and drops are emitted by
-    a generator rather than a filter, so the optimizer cannot copy the parse
-    into a pushed-down filter condition.
+    member is read from the parsed value once.
     """
     staged = lines.withColumn("_body", strip_cr("value"))
     staged = staged.withColumn("_v", parse_variant("_body"))
     tagged = post_stages(staged, "_body", "_v")
+    return tagged.select(*[c for c in POST_COLUMNS if c != "text"], "reason", "text")
+
+
+def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split feed lines into (posts, dropped lines with ``reason``).
+
+    Posts and drops come out of a generator rather than a filter, so the
+    optimizer cannot copy the parse into a pushed-down filter condition.
+    """
+    tagged = tag_feed_lines(lines)
     keys = ["line_id", "file_name", "line_no", "landed_at"]
     fields = ["post_id", "created_at", "user_id", "handle", "text"]
     post = F.when(F.col("reason").isNull(), F.array(F.struct(*fields)))

@@ -24,8 +24,10 @@ from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, Str
 
 from sparkwell.functions.clock import format_clock
 from sparkwell.models.sentiment import SentimentModel
-from sparkwell.plans.corpus import classify
-from sparkwell.plans.feed import DEFAULT_TERM, parse_feed, track_keyword
+from sparkwell.functions.posts import FEED_DROP_REASONS
+from sparkwell.functions.text import contains_word
+from sparkwell.plans.corpus import classify, scoring_tokens
+from sparkwell.plans.feed import DEFAULT_TERM, parse_feed, tag_feed_lines, track_keyword
 from sparkwell.sources.sinks import path_exists, write_json_snapshot
 from sparkwell.sources.tables import SCHEMAS
 
@@ -88,37 +90,60 @@ def _await(query: StreamingQuery, timeout_s: float) -> None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def sentiment_batch_handler(model: SentimentModel, out_dir: str, term: str = DEFAULT_TERM,
-                            cap: int | None = None):
-    """The per-micro-batch work of the sentiment job.
+def score_lines(model: SentimentModel, lines: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
+    """Every feed line with its drop ``reason``, post fields, a ``tracked``
+    flag and, for tracked posts, the model's ``predicted`` label.
+
+    Built once per query; on a stream it runs inside the read tasks.
+    """
+    tagged = tag_feed_lines(lines)
+    tracked = F.col("reason").isNull() & contains_word(F.col("text"), term)
+    scored = tagged.withColumn("tracked", F.coalesce(tracked, F.lit(False)))
+    tokens = scoring_tokens(model, "text")
+    return scored.withColumn("predicted", F.when(F.col("tracked"), model.predicted(tokens)))
+
+
+def sentiment_batch_handler(model: SentimentModel, out_dir: str, cap: int | None = None):
+    """The per-micro-batch work of the sentiment job, over scored lines.
 
     Writes ``classified/batch_id=N`` (line_id, post_id, created_at,
     predicted) and ``history/batch_id=N``: one entry per batch, also when
     nothing was tracked, holding the label counts and the malformed-line
-    counts per reason. Only those counts and the batch's file name and landing
-    time, a handful of values, reach the driver.
+    counts per reason. The batch is cached once; the write and a single
+    global aggregate read the cache, and only the counts and the batch's file
+    name and landing time reach the driver.
     """
-    def handle(lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        lines = lines.persist()
+    labels = model.labels
+
+    def handle(scored: DataFrame, batch_id: int) -> None:
+        spark = scored.sparkSession
+        scored = scored.persist()
         try:
-            posts, dropped = parse_feed(lines)
-            tracked = track_keyword(posts, term)
+            tracked = scored.where(F.col("tracked"))
             if cap is not None:
                 tracked = cap_batch(tracked, cap)
-            classified = classify_posts(model, tracked).select(
-                "line_id", "post_id", "created_at", "predicted")
+            classified = tracked.select("line_id", "post_id", "created_at", "predicted")
             _write_batch(classified, f"{out_dir}/classified/batch_id={batch_id}")
-            stored = spark.read.parquet(f"{out_dir}/classified/batch_id={batch_id}")
-            counts = sorted((r.predicted, r.n) for r in
-                            stored.groupBy("predicted").agg(F.count(F.lit(1)).alias("n")).collect())
-            drops = sorted((r.reason, r.n) for r in
-                           dropped.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect())
-            info = lines.agg(F.min("file_name").alias("f"), F.min("landed_at").alias("t")).first()
+            label_counts = None
+            if cap is not None:
+                # Capped batches count only the posts that were kept.
+                label_counts = tracked.agg(
+                    *[F.count_if(F.col("predicted") == c).alias(c) for c in labels]).first()
+            summary = scored.agg(
+                *[F.count_if(F.col("tracked") & (F.col("predicted") == c)).alias(f"label:{c}")
+                  for c in labels],
+                *[F.count_if(F.col("reason") == r).alias(f"drop:{r}") for r in FEED_DROP_REASONS],
+                F.min("file_name").alias("f"), F.min("landed_at").alias("t")).first()
         finally:
-            lines.unpersist()
+            scored.unpersist()
+        if label_counts is not None:
+            counts = [(c, label_counts[c]) for c in labels if label_counts[c]]
+        else:
+            counts = [(c, summary[f"label:{c}"]) for c in labels if summary[f"label:{c}"]]
+        drops = [(r, summary[f"drop:{r}"]) for r in FEED_DROP_REASONS if summary[f"drop:{r}"]]
         entry = spark.createDataFrame(
-            [(int(batch_id), info.f, info.t, None, counts, drops)], _history_schema().add("dropped", DROPS_TYPE)
+            [(int(batch_id), summary.f, summary.t, None, counts, drops)],
+            _history_schema().add("dropped", DROPS_TYPE)
         ).withColumn("processed_at", F.current_timestamp()).drop("batch_id")
         _write_batch(entry.coalesce(1), f"{out_dir}/history/batch_id={batch_id}")
     return handle
@@ -130,8 +155,8 @@ def start_sentiment_stream(spark: SparkSession, model: SentimentModel, landing_d
                            files_per_batch: int | None = 1) -> StreamingQuery:
     """Start the sentiment job; with no ``processing_time`` it drains what has
     landed (one file per batch) and stops by itself."""
-    lines = read_post_stream(spark, landing_dir, files_per_batch)
-    writer = (lines.writeStream.foreachBatch(sentiment_batch_handler(model, out_dir, term, cap))
+    scored = score_lines(model, read_post_stream(spark, landing_dir, files_per_batch), term)
+    writer = (scored.writeStream.foreachBatch(sentiment_batch_handler(model, out_dir, cap))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
