@@ -15,6 +15,7 @@ folders instead of adding copies.
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -220,8 +221,31 @@ def snapshot_history(history: DataFrame, prefix: str, at: float | None = None) -
 
 # ----------------------------------------------------------- stateful streams
 
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions.
+
+    A streaming query fixes its state partition count from
+    ``spark.sql.shuffle.partitions`` when it first starts (the checkpoint
+    keeps it afterwards). Aggregations whose key count is bounded by the
+    labels or the hours covered, not by post volume, pass a small ``n``: each
+    state partition commits a store version every micro-batch.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_running_totals(spark: SparkSession, model: SentimentModel, landing_dir: str,
-                         out_dir: str, checkpoint: str, term: str = DEFAULT_TERM) -> StreamingQuery:
+                         out_dir: str, checkpoint: str, term: str = DEFAULT_TERM,
+                         state_partitions: int | None = 1) -> StreamingQuery:
     """Running predicted-label totals over the whole stream.
 
     A streaming aggregation keeps the totals in the state store, which the
@@ -234,12 +258,14 @@ def start_running_totals(spark: SparkSession, model: SentimentModel, landing_dir
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{out_dir}/totals")
 
-    return (totals.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with _state_partitions(spark, state_partitions):
+        return (totals.writeStream.outputMode("complete").foreachBatch(write)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def start_hourly_counts(spark: SparkSession, model: SentimentModel, landing_dir: str,
-                        out_dir: str, checkpoint: str, term: str = DEFAULT_TERM) -> StreamingQuery:
+                        out_dir: str, checkpoint: str, term: str = DEFAULT_TERM,
+                        state_partitions: int | None = 4) -> StreamingQuery:
     """Predicted labels per hour of posting time.
 
     No watermark: every post counts in its hour however late it lands. The
@@ -255,8 +281,9 @@ def start_hourly_counts(spark: SparkSession, model: SentimentModel, landing_dir:
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{out_dir}/hourly")
 
-    return (hourly.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with _state_partitions(spark, state_partitions):
+        return (hourly.writeStream.outputMode("complete").foreachBatch(write)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def start_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str) -> StreamingQuery:
