@@ -85,3 +85,13 @@ def contains_word(text: Column | str, term: str) -> Column:
 
 def _java_quote(s: str) -> str:
     return "\\Q" + s.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
+def remove_stop_words(tokens: Column | str, words: list[str]) -> Column:
+    """Drop every token equal to a stop word or its ``_NEG`` form, keeping the
+    order and repeats of the rest. Comparison is exact; empty tokens stay.
+
+    The stop set is a literal list, which Spark turns into a hash-set lookup.
+    """
+    stops = stop_list_with_negation(words)
+    return F.filter(_col(tokens), lambda t: ~t.isin(*stops))
