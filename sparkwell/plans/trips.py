@@ -69,12 +69,18 @@ def parse_reports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into (valid typed records, quarantined lines with reason).
 
     Header and empty lines are neither. Every data line lands in exactly one
-    of the two outputs.
+    of the two outputs. Both come out of a generator rather than a filter, so
+    the optimizer cannot copy the validation expressions into a pushed-down
+    filter condition.
     """
     classified = classify_lines(lines)
-    valid = (classified.where(F.col("kind") == "valid")
-             .select("line_id", "base", "day", "vehicles", "trips", "landed_at"))
-    quarantine = classified.where(F.col("kind") == "invalid").select("line_id", "reason")
+    record = F.struct("base", "day", "vehicles", "trips")
+    valid = classified.select(
+        "line_id", "landed_at",
+        F.inline(F.when(F.col("kind") == "valid", F.array(record))))
+    valid = valid.select("line_id", "base", "day", "vehicles", "trips", "landed_at")
+    quarantine = classified.select(
+        "line_id", F.inline(F.when(F.col("kind") == "invalid", F.array(F.struct("reason")))))
     return valid, quarantine
 
 
