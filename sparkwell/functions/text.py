@@ -39,13 +39,18 @@ def remove_punctuation(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _PUNCT_PATTERN, "")
 
 
+def normalise_text(c: Column | str) -> Column:
+    """Strip, drop punctuation and lower-case: the text that tokens are cut from."""
+    return F.lower(remove_punctuation(strip_text(c)))
+
+
 def tokenize(c: Column | str) -> Column:
     """Strip, drop punctuation, lower-case and cut at every single space.
 
     Empty pieces are kept: two adjacent spaces give an empty token and an
     empty text gives one empty token. Tabs and newlines do not split.
     """
-    return F.split(F.lower(remove_punctuation(strip_text(c))), " ", -1)
+    return F.split(normalise_text(c), " ", -1)
 
 
 def _negator_regex() -> str:
@@ -67,6 +72,27 @@ def mark_negation(tokens: Column | str) -> Column:
     return F.when(pos == 0, t).otherwise(marked)
 
 
+# The shortest prefix of a space-separated text that ends with a whole
+# negation token: any tokens, then a negator followed by a space or the end.
+_FIRST_NEGATOR_HEAD = (r"(?s)^((?:[^ ]* )*?(?:" + "|".join(NEGATION_WORDS)
+                       + r"|[^ ]*n't[^ ]*))(?= |$)")
+
+
+def mark_negation_text(normalised: Column | str) -> Column:
+    """Negation-marked tokens of a normalised text (see :func:`normalise_text`).
+
+    Same result as ``mark_negation(split(normalised, " "))``, computed on the
+    string with two regular expressions: one finds the text up to the first
+    negator token, the other suffixes every later token. No per-token lambda
+    runs, so the expression stays in generated code.
+    """
+    s = _col(normalised)
+    head = F.regexp_extract(s, _FIRST_NEGATOR_HEAD, 1)
+    tail = s.substr(F.length(head) + 1, F.length(s) + 1)
+    marked_tail = F.regexp_replace(tail, "( [^ ]*)", "$1" + NEG_SUFFIX)
+    return F.split(F.when(head == "", s).otherwise(F.concat(head, marked_tail)), " ", -1)
+
+
 def stop_list_with_negation(terms: list[str]) -> list[str]:
     """The stop list extended with each term's ``_NEG`` form."""
     return list(terms) + [t + NEG_SUFFIX for t in terms]

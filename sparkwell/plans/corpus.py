@@ -13,7 +13,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwell.functions.text import (mark_negation, remove_punctuation,
+from sparkwell.functions.text import (mark_negation_text, normalise_text, remove_punctuation,
                                       stop_list_with_negation, strip_text, tokenize)
 from sparkwell.models import sentiment
 from sparkwell.models.sentiment import SentimentModel
@@ -62,7 +62,9 @@ def stop_terms(spark: SparkSession, data_dir: str) -> list[str]:
 def with_text_stages(docs: DataFrame, stops: list[str]) -> DataFrame:
     """Add ``tokens`` (tokenised text), ``marked`` (negation-marked) and
     ``kept`` (marked minus stop words and their ``_NEG`` forms)."""
-    staged = docs.withColumn("tokens", tokenize("text")).withColumn("marked", mark_negation("tokens"))
+    norm = docs.withColumn("_norm", normalise_text("text"))
+    staged = norm.select(*docs.columns, F.split("_norm", " ", -1).alias("tokens"),
+                         mark_negation_text("_norm").alias("marked"))
     remover = StopWordsRemover(inputCol="marked", outputCol="kept", caseSensitive=True,
                                stopWords=stop_list_with_negation(stops))
     return remover.transform(staged)
@@ -116,8 +118,8 @@ def text_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_mark_negation(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = _docs(spark, data_dir).select("post_id", "label", tokenize("text").alias("tokens"))
-    return docs.select("post_id", "label", mark_negation("tokens").alias("marked"))
+    return _docs(spark, data_dir).select(
+        "post_id", "label", mark_negation_text(normalise_text("text")).alias("marked"))
 
 
 def text_remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +162,9 @@ def fit_sentiment(staged: DataFrame, n: int = 200, marks_negation: bool = False)
 
 
 def scoring_tokens(model: SentimentModel, text_col: str = "text"):
-    tokens = tokenize(text_col)
-    return mark_negation(tokens) if model.marks_negation else tokens
+    if model.marks_negation:
+        return mark_negation_text(normalise_text(text_col))
+    return tokenize(text_col)
 
 
 def classify(model: SentimentModel, df: DataFrame, text_col: str = "text") -> DataFrame:

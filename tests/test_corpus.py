@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.ml.feature import StopWordsRemover
 
 from sparkwell.functions.text import mark_negation, tokenize
@@ -169,3 +170,16 @@ def test_strip_and_punctuation_match_sql(spark, case):
     assert_same(corpus.text_strip(spark, data_dir), duck(data_dir), corpus.TEXT_STRIP_SQL)
     assert_same(corpus.text_remove_punctuation(spark, data_dir), duck(data_dir),
                 corpus.TEXT_REMOVE_PUNCTUATION_SQL)
+
+
+def test_string_negation_marking_equals_array_form(spark):
+    from sparkwell.functions.text import mark_negation, mark_negation_text
+    # Made-up normalised texts covering negators at the start, middle and end,
+    # empty tokens, n't inside a token, prefixes of negators and inner tabs.
+    texts = ["not a  b", "a b", "", " ", "never", "x neverland no", "i didn't go", "a\\tnot b",
+             "nothing  ", "none of it nowhere", "noone", "a aint", "cant\\nstop here", "no"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = df.select(mark_negation_text("s").alias("m"),
+                     mark_negation(F.split("s", " ", -1)).alias("a")).collect()
+    for t, r in zip(texts, rows):
+        assert r.m == r.a == textref.mark(t.split(" ")), t
