@@ -9,6 +9,7 @@ vocabulary and the model each cost one aggregation.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,12 +154,21 @@ def presence_features(spark: SparkSession, data_dir: str, n: int = 200) -> DataF
 
 def fit_sentiment(staged: DataFrame, n: int = 200, marks_negation: bool = False) -> SentimentModel:
     """Vocabulary from ``kept`` tokens, then naive Bayes on presence in
-    ``tokens`` (or in ``marked`` tokens when negation marking is on)."""
-    terms = sentiment.collect_vocabulary(
-        sentiment.top_vocabulary(sentiment.term_frequencies(staged), n))
-    features = sentiment.model_features(terms, marks_negation)
-    return sentiment.fit_naive_bayes(staged, features, "marked" if marks_negation else "tokens",
-                                     marks_negation=marks_negation)
+    ``tokens`` (or in ``marked`` tokens when negation marking is on).
+
+    Both passes read the same tokenised documents, so they are persisted
+    (memory, spilling to disk) for the length of the fit; a lost block is
+    recomputed from its lineage.
+    """
+    column = "marked" if marks_negation else "tokens"
+    docs = staged.select("label", "kept", column).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        terms = sentiment.collect_vocabulary(
+            sentiment.top_vocabulary(sentiment.term_frequencies(docs), n))
+        features = sentiment.model_features(terms, marks_negation)
+        return sentiment.fit_naive_bayes(docs, features, column, marks_negation=marks_negation)
+    finally:
+        docs.unpersist()
 
 
 def scoring_tokens(model: SentimentModel, text_col: str = "text"):
