@@ -64,20 +64,25 @@ def score_pairs(users: DataFrame, items: DataFrame, pairs: DataFrame,
 
 
 def recommend_top_items(model: ALSModel, k: int = 10, user: str = "user_id",
-                        item: str = "item_id") -> DataFrame:
-    """Top ``k`` items for every user of the fit, ranked by predicted score.
+                        item: str = "item_id", slack: int | None = None) -> DataFrame:
+    """Top ``k`` items for every user of the fit, ranked by predicted score,
+    ties by item id.
 
     Spark ML scores users against items block by block and keeps a bounded
-    top-k per user, so no user-item pair is ever materialised as a row. Each
-    user's list is then ordered by score descending and item ascending.
+    top list per user, so no user-item pair is ever materialised as a row.
+    Its heap orders by score alone, so ``k + slack`` candidates (``slack``
+    defaults to ``k``) are kept, ordered by score descending and item
+    ascending, and cut to ``k``: the tie-break at the k-th place is exact
+    unless more than ``slack`` further items tie with it.
     """
-    recs = model.recommendForAllUsers(k)
+    extra = k if slack is None else slack
+    recs = model.recommendForAllUsers(k + extra)
     ordered = F.array_sort(
         "recommendations",
         lambda a, b: F.when(a["rating"] > b["rating"], -1).when(a["rating"] < b["rating"], 1)
         .when(a[item] < b[item], -1).when(a[item] > b[item], 1).otherwise(0))
     exploded = recs.select(F.col(user).cast("bigint").alias(user),
-                           F.posexplode(ordered).alias("_pos", "_rec"))
+                           F.posexplode(F.slice(ordered, 1, k)).alias("_pos", "_rec"))
     return exploded.select(user, (F.col("_pos") + 1).cast("int").alias("rank"),
                            F.col(f"_rec.{item}").cast("bigint").alias(item),
                            F.col("_rec.rating").cast("float").alias("score"))

@@ -75,3 +75,17 @@ def test_top_items_laws(spark, fitted):
         assert all(a >= b for a, b in zip(scores, scores[1:]))
         all_scores = sorted((sum(a * b for a, b in zip(uf[user], f)) for f in itf.values()), reverse=True)
         assert abs(all_scores[9] - scores[-1]) <= 1e-3 * (1 + abs(scores[-1]))
+
+
+def test_top_items_break_ties_by_item(spark):
+    # Made-up ratings in which two items are indistinguishable to the model.
+    rows = [(u, i, 5.0) for u in range(1, 6) for i in (10, 20)] + [(u, 30, 1.0) for u in range(1, 6)]
+    ratings_df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    model = recommend.fit_recommender(ratings_df, num_blocks=1)
+    top = recommend.recommend_top_items(model, 1).collect()
+    scores = {(r.user_id, r.item_id): r.score for r in recommend.recommend_top_items(model, 3).collect()}
+    for r in top:
+        if abs(scores[(r.user_id, 10)] - scores[(r.user_id, 20)]) == 0:
+            assert r.item_id == 10
+        else:
+            assert r.score == max(scores[(r.user_id, 10)], scores[(r.user_id, 20)])
