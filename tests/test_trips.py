@@ -32,3 +32,22 @@ ORACLE_CASES = [
 def test_trip_query_matches_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(query(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_approx_distinct_bases_within_five_percent(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    estimate = trips.approx_distinct_bases(spark, data_dir).first().n_bases_estimate
+    exact = trips.base_count(spark, data_dir).first().n_bases
+    assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_merge_order_and_repeats_do_not_matter(spark, sf_mid, scratch_dir):
+    valid, _ = trips.parse_reports(trips.read_table(spark, sf_mid, "trip_report_lines"))
+    late = valid.where("landed_at >= timestamp'2031-04-01 00:00:00'")
+    early = valid.where("landed_at < timestamp'2031-04-01 00:00:00'")
+    table = f"{scratch_dir}/base_days"
+    trips.merge_into_base_days(late, table)
+    trips.merge_into_base_days(early, table)
+    merged = trips.merge_into_base_days(late, table)
+    assert sorted(merged.collect()) == sorted(trips.current_records(valid).collect())
