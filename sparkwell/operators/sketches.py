@@ -47,7 +47,9 @@ def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> Data
     """
     k = int(math.ceil(1.0 / error))
     parts = df.select(col).mapInPandas(_summarise(k, col), "term string, count long")
-    merged = parts.groupBy("term").agg(F.sum("count").alias("count")).cache()
+    # The merged summaries hold at most tasks x k rows; checkpointing them to
+    # the shared folder cuts the lineage back to the per-task pandas pass.
+    merged = parts.groupBy("term").agg(F.sum("count").alias("count")).checkpoint()
     total = merged.where(F.col("term").isNull()).agg(F.sum("count")).first()[0] or 0
     counters = merged.where(F.col("term").isNotNull())
     cut_rows = counters.orderBy(F.col("count").desc()).limit(k + 1).collect()
