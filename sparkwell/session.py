@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -40,27 +42,36 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and streaming checkpoints below it, so a lost
-    executor or a restarted driver finds them again. It is never chosen here:
-    a deployment sets it, and tests set it when it is unset.
+    executor or a restarted application finds them again. The setting itself is
+    used, not ``SparkContext.getCheckpointDir()``, which adds a new random folder
+    for every application. A deployment sets it. Where it is unset, a folder given
+    to ``SparkContext.setCheckpointDir`` serves, and on a local master a temporary
+    one.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-            folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for "
             "their tables and checkpoints")
-    return folder.rstrip("/")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkwell-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_dir(spark: SparkSession, job: str) -> str:
+    """A folder of its own for one run's intermediate tables, in the shared folder."""
+    return f"{shared_dir(spark)}/scratch/{job}-{uuid.uuid4().hex}"
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable output folder of one job over one input folder.
 
     The same job over the same input always lands in the same place, so a rerun
-    replaces its earlier output instead of adding a copy.
+    replaces its earlier output instead of adding a copy. Paths with a scheme
+    (``s3://...``) are taken as they are; plain paths are made absolute.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    if "://" not in source:
+        source = os.path.abspath(source)
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/{job}/{key}"
