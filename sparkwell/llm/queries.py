@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwell.llm import decontaminate, mixing, near_duplicates, quality, sharding
+from sparkwell.llm import (conversations, decontaminate, language, licenses, main_text, mixing, near_duplicates,
+                           quality, sharding, url_rules)
 from sparkwell.sources.tables import table_path
 
 #: Share of the training tokens per domain.
 TARGETS = {"good": 0.98, "poor": 0.01, "toxic": 0.01}
+#: Host, path and verdict of the rules for web addresses.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 OLD_SHARDS = 6
 SHARDS = 8
 
@@ -57,3 +66,37 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     judged = quality.judge(_table(spark, data_dir, "documents"), output=["doc_id", "lang", "source"])
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "rejected_by", "lang", "source")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them.
+
+    A hash of the id holds the other quarter out, to measure accuracy on unseen texts.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    dictionaries = language.learn(docs.where("not held_out"))
+    return (language.identify(docs.drop("lang"), dictionaries)
+            .select("doc_id", "held_out", "lang_pred", "score", "confident"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used by the rules for their address."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return (url_rules.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+            .select("page_id", "host", "path", "rule", "verdict"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation that is not the beginning of a longer one, as training text."""
+    return conversations.render(_table(spark, data_dir, "conversations"))

@@ -12,10 +12,10 @@ from functools import lru_cache
 
 import numpy as np
 
-_IN_WORD = np.zeros(256, dtype=bool)
-_IN_WORD[0x30:0x3A] = True
-_IN_WORD[0x61:0x7B] = True
-_IN_WORD[0x80:] = True
+IN_WORD = np.zeros(256, dtype=bool)
+IN_WORD[0x30:0x3A] = True
+IN_WORD[0x61:0x7B] = True
+IN_WORD[0x80:] = True
 
 # Odd multiplier of the polynomial word hash.
 _BASE = 0x9E3779B97F4A7C15
@@ -39,7 +39,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Byte offsets at which the words of lower-cased UTF-8 ``data`` start and end."""
-    inside = _IN_WORD[np.frombuffer(data, dtype=np.uint8)]
+    inside = IN_WORD[np.frombuffer(data, dtype=np.uint8)]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     return edges[::2], edges[1::2]
 
