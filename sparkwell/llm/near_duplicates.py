@@ -8,8 +8,9 @@ edits apart. Candidates are confirmed by aligning their words in a band around t
 diagonal, and confirmed links are followed to classes.
 
 Hot groups never meet in one task as pairs. Equal word sequences are one node. The
-members of a bucket are compared with its least member first; only where a bucket
-still holds several classes are the others compared with everyone of another class.
+members of a bucket are first compared with one member of its largest class, for a few
+rounds; where a bucket then still holds several classes, those outside the largest are
+compared with everyone of another class, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -29,29 +30,33 @@ from sparkwell.session import scratch_dir
 RUN = 5          # words in a run
 SKETCHES = 16    # random orders, each giving one bucket
 PICKED = 3       # least runs in a bucket's key
-SHARED = 5       # orders with an equal least run that a candidate pair needs
+SHARED = 6       # orders with an equal least run that a candidate pair needs
 SIMILARITY = 0.8
+ROUNDS = 3       # comparisons with one member of a bucket before all members are compared
+MAX_SENT = 100_000  # nodes (16 bytes each) that are sent to every task; more are joined by a shuffle
 
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _numbered(runs: np.ndarray) -> np.ndarray:
-    """Hashes of (run, how often it stood before in the text)."""
+def _numbered(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of (run, how often it stood before in the text), and where runs stand first."""
     order = np.argsort(runs, kind="stable")
     ordered = runs[order]
     new = np.r_[True, ordered[1:] != ordered[:-1]]
     at = np.arange(len(runs))
     number = np.empty(len(runs), dtype=np.uint64)
     number[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-    return mix(runs + number)
+    return mix(runs + number), number == 0
 
 
-def sketch(words: np.ndarray) -> tuple[np.ndarray, int]:
+def sketch(words: np.ndarray) -> tuple[np.ndarray, int, int]:
     """Bucket keys of a text, one per random order, and its marks.
 
-    The marks hold four bits of the least run of each order, packed into 64 bits.
+    The marks hold eight bits of the least run of each order, packed into two longs. They
+    only look at the first place of a run, so that texts do not seem alike for one long
+    repetition.
     """
-    runs = _numbered(shingles(words, RUN))
+    runs, first = _numbered(shingles(words, RUN))
     picked = min(PICKED, len(runs))
     keys, least = [], []
     step = max(1, (1 << 20) // len(runs))
@@ -67,14 +72,15 @@ def sketch(words: np.ndarray) -> tuple[np.ndarray, int]:
         for j in range(picked):
             key = mix(key + runs[chosen[:, j]])
         keys.append(key)
-        least.append(mix(ranks.min(axis=1)) & np.uint64(15))
-    marks = np.concatenate(least) << (np.arange(SKETCHES, dtype=np.uint64) * np.uint64(4))
-    return np.concatenate(keys).astype(np.int64), int(np.bitwise_or.reduce(marks).astype(np.int64))
+        least.append(mix(ranks[:, first].min(axis=1)) & np.uint64(255))
+    marks = np.concatenate(least).astype(np.uint8).view(np.int64)
+    return np.concatenate(keys).astype(np.int64), int(marks[0]), int(marks[1])
 
 
 _SKETCHED = StructType([
     StructField("_digest", LongType()), StructField("_words", LongType()),
-    StructField("_keys", ArrayType(LongType())), StructField("_marks", LongType())])
+    StructField("_keys", ArrayType(LongType())), StructField("_marks", LongType()),
+    StructField("_marks2", LongType())])
 
 
 def _with_sketches(docs: DataFrame, text: str) -> DataFrame:
@@ -85,21 +91,23 @@ def _with_sketches(docs: DataFrame, text: str) -> DataFrame:
             for value in batch:
                 words = word_hashes(value)
                 if not len(words):
-                    rows.append((None, 0, None, None))
+                    rows.append((None, 0, None, None, None))
                     continue
                 position = np.arange(len(words), dtype=np.uint64)
                 digest = np.bitwise_xor.reduce(mix(words + mix(position))).astype(np.int64)
                 rows.append((int(digest), len(words), *sketch(words)))
-            yield pd.DataFrame(rows, columns=_SKETCHED.names).astype({"_digest": "Int64", "_marks": "Int64"})
+            yield pd.DataFrame(rows, columns=_SKETCHED.names).astype(
+                {"_digest": "Int64", "_marks": "Int64", "_marks2": "Int64"})
 
     return docs.withColumn("_s", sketches(F.col(text))).select("*", "_s.*").drop("_s")
 
 
-def edit_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
+def edit_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY, exact: bool = True) -> float:
     """One minus the word edit distance over the longer length; 0 if that is below ``least``.
 
-    The alignment only fills a band around the diagonal. The band starts narrow and is
-    doubled until it provably holds the best alignment or the allowed edits are used up.
+    A quick alignment gives an upper bound for the edits, and the exact one only fills the
+    band around the diagonal that this bound or the allowed edits leave. With ``exact``
+    off, the bound itself is used where it shows that the texts are similar enough.
     """
     longest = max(len(a), len(b))
     if not longest:
@@ -122,14 +130,29 @@ def edit_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) ->
     extra = np.bincount(counts[:len(a)], minlength=len(values)) - np.bincount(counts[len(a):], minlength=len(values))
     if max(extra.clip(0).sum(), (-extra).clip(0).sum()) > allowed:
         return 0.0
-    band = min(allowed, max(8, abs(len(a) - len(b))))
-    while True:
-        edits = _banded_distance(a, b, band)
-        if edits <= band:
-            return 1 - edits / longest
-        if band >= allowed:
-            return 0.0
-        band = min(allowed, band * 2)
+    bound = _quick_edits(a.tolist(), b.tolist(), allowed)
+    if exact or bound > allowed:
+        bound = _banded_distance(a, b, min(allowed, max(bound, abs(len(a) - len(b)))))
+    return 1 - bound / longest if bound <= allowed else 0.0
+
+
+def _quick_edits(a: list[int], b: list[int], allowed: int, reach: int = 12, run: int = 3) -> int:
+    """Edits of an alignment that goes on where the next ``run`` words agree; above ``allowed`` it may stop."""
+    i = j = edits = 0
+    steps = [(x, y) for far in range(1, reach + 1) for x, y in
+             [(far, far), *[(far, k) for k in range(far)], *[(k, far) for k in range(far)]]]
+    while i < len(a) and j < len(b) and edits <= allowed:
+        if a[i] == b[j]:
+            i, j = i + 1, j + 1
+            continue
+        for x, y in steps:
+            ahead = a[i + x:i + x + run]
+            if ahead and ahead == b[j + y:j + y + run]:
+                break
+        else:
+            return allowed + 1
+        i, j, edits = i + x, j + y, edits + max(x, y)
+    return edits + max(len(a) - i, len(b) - j)
 
 
 def _banded_distance(a: np.ndarray, b: np.ndarray, band: int) -> int:
@@ -160,21 +183,21 @@ def _banded_distance(a: np.ndarray, b: np.ndarray, band: int) -> int:
     return int(row[len(b) - len(a) + band])
 
 
-def _candidates(left: DataFrame, right: DataFrame, different_class: bool) -> DataFrame:
-    """Pairs of nodes from equal buckets that agree in enough orders and in length."""
+def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs (l_node, _node) from equal buckets and different classes that agree in enough orders and in length."""
     left = left.select("_key", *[F.col(c).alias(f"l{c}") for c in left.columns if c != "_key"])
-    # A bit per order whose four marks differ in any place.
-    differ = F.col("l_marks").bitwiseXOR(F.col("_marks"))
-    differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 1))
-    differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 2)).bitwiseAND(F.lit(0x1111111111111111))
-    fits = ((F.col("l_node") != F.col("_node"))
-            & (F.least("l_words", "_words") >= F.greatest("l_words", "_words") * SIMILARITY)
-            & (F.bit_count(differ) <= SKETCHES - SHARED))
-    if different_class:
-        fits = fits & (F.col("l_class") != F.col("_class"))
-    return (left.join(right, "_key").where(fits)
-            .select(F.least("l_node", "_node").alias("a"), F.greatest("l_node", "_node").alias("b"))
-            .distinct())
+
+    def differing(a: str, b: str) -> Column:
+        """Number of bytes in which two longs differ."""
+        bits = F.col(a).bitwiseXOR(F.col(b))
+        for shift in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+
+    return left.join(right, "_key").where(
+        (F.col("l_class") != F.col("_class"))
+        & (F.least("l_words", "_words") >= F.greatest("l_words", "_words") * SIMILARITY)
+        & (differing("l_marks", "_marks") + differing("l_marks2", "_marks2") <= SKETCHES - SHARED)).select("l_node", "_node")
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -184,12 +207,14 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame
     """
     @F.pandas_udf("double")
     def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([edit_similarity(word_hashes(x), word_hashes(y)) for x, y in zip(left, right)],
-                         dtype="float64")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct()
-    texts = (rows.join(nodes.join(wanted, "_node").select("_node", "_row"), "_row")
-             .select("_node", "_text"))
+        return pd.Series([edit_similarity(word_hashes(x), word_hashes(y), exact=False)
+                          for x, y in zip(left, right)], dtype="float64")
+
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct()
+    wanted = nodes.join(ends, "_node").select("_node", "_row").checkpoint()
+    if wanted.count() <= MAX_SENT:
+        wanted = F.broadcast(wanted)
+    texts = rows.join(wanted, "_row").select("_node", "_text")
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("_node")).join(texts, "_node")
     both = (ends.groupBy("a", "b").agg(F.min(F.struct("_node", "_text")).alias("_x"),
                                        F.max(F.struct("_node", "_text")).alias("_y")))
@@ -211,30 +236,39 @@ def _classified(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     nodes = (sketched.where("_digest is not null").groupBy(F.col("_digest").alias("_node"))
              .agg(F.min("_row").alias("_row"), F.any_value("_words").alias("_words"),
-                  F.any_value("_marks").alias("_marks"), F.any_value("_keys").alias("_keys")))
-    entries = nodes.select("_node", "_words", "_marks", F.explode("_keys").alias("_key"))
-    shared = (entries.groupBy("_key").agg(F.min("_node").alias("_leader"), F.count(F.lit(1)).alias("_n"))
-              .where("_n > 1").drop("_n"))
+                  F.any_value("_marks").alias("_marks"), F.any_value("_marks2").alias("_marks2"),
+                  F.any_value("_keys").alias("_keys")))
+    entries = nodes.select("_node", "_words", "_marks", "_marks2", F.explode("_keys").alias("_key"))
+    shared = entries.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
     entries.join(shared, "_key").write.parquet(f"{place}/buckets")
     buckets = spark.read.parquet(f"{place}/buckets")
 
-    members = buckets.drop("_leader")
-    pairs = _candidates(buckets.where("_node = _leader").drop("_leader"), members, False).checkpoint()
-    links = _confirmed(pairs, nodes, rows)
-    classes = connected_components(links)
-
-    # Buckets that still hold several classes: everyone outside the largest meets all others.
-    known = (members.join(classes.withColumnRenamed("node", "_node"), "_node", "left")
-             .withColumn("_class", F.coalesce("component", "_node")).drop("component"))
-    largest = (known.groupBy("_key", "_class").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("_key").agg(F.max(F.struct("_n", "_class")).alias("_top"),
-                                    F.count(F.lit(1)).alias("_classes"))
-               .where("_classes > 1").select("_key", F.col("_top._class").alias("_largest")))
-    mixed = known.join(largest, "_key").checkpoint()
-    more = (_candidates(mixed.where("_class <> _largest").drop("_largest"), mixed.drop("_largest"), True)
-            .join(pairs, ["a", "b"], "left_anti").checkpoint())
-    if not more.isEmpty():
-        classes = connected_components(links.union(_confirmed(more, nodes, rows)))
+    links = spark.createDataFrame([], "a long, b long")
+    tried, classes = links, spark.createDataFrame([], "node long, component long")
+    for number in range(ROUNDS + 1):
+        known = (buckets.join(classes.withColumnRenamed("node", "_node"), "_node", "left")
+                 .withColumn("_class", F.coalesce("component", "_node")).drop("component"))
+        largest = (known.groupBy("_key", "_class").agg(F.count(F.lit(1)).alias("_n"))
+                   .groupBy("_key").agg(F.max(F.struct("_n", "_class")).alias("_top"),
+                                        F.count(F.lit(1)).alias("_classes"))
+                   .where("_classes > 1").select("_key", F.col("_top._class").alias("_largest")))
+        mixed = known.join(largest, "_key").checkpoint()
+        others = mixed.where("_class <> _largest").drop("_largest")
+        if number < ROUNDS:
+            member = F.struct(F.xxhash64("_node", F.lit(number)), "_node", "_words", "_marks", "_marks2", "_class")
+            heads = (mixed.where("_class = _largest").groupBy("_key").agg(F.min(member).alias("_m"))
+                     .select("_key", "_m._node", "_m._words", "_m._marks", "_m._marks2", "_m._class"))
+            pairs = _candidates(others, heads).groupBy("l_node", "_node").agg(F.count(F.lit(1)).alias("_n"))
+            pairs = pairs.groupBy("l_node").agg(F.max(F.struct("_n", "_node"))["_node"].alias("_node"))
+        else:
+            pairs = _candidates(others, mixed.drop("_largest"))
+        pairs = (pairs.select(F.least("l_node", "_node").alias("a"), F.greatest("l_node", "_node").alias("b"))
+                 .distinct().join(tried, ["a", "b"], "left_anti").checkpoint())
+        if pairs.isEmpty():
+            continue
+        tried = tried.union(pairs)
+        links = links.union(_confirmed(pairs, nodes, rows))
+        classes = connected_components(links)
 
     return (sketched.join(classes.withColumnRenamed("node", "_digest"), "_digest", "left")
             .select("_id", "_row", "_digest", "_words", F.coalesce("component", "_digest").alias("_class")))
