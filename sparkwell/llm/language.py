@@ -43,11 +43,11 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     labelled = docs.where(F.col(lang).isNotNull() & F.col(key).isNotNull()).select(key, lang)
     number = F.row_number().over(Window.partitionBy(lang).orderBy(F.xxhash64(key), key))
     chosen = (labelled.withColumn("_number", number).where(F.col("_number") <= DOCS_PER_LANGUAGE)
-              .select(key, F.col(lang).alias("_lang")).distinct())
+              .select(key, lang).distinct())
     counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
     # A few hundred keys per language, which every task can hold.
-    rows = (docs.select(key, text).join(F.broadcast(chosen), key)
-            .select("_lang", F.substring(text, 1, 4 * EXCERPT_CHARS).alias("_text")).distinct().collect())
+    rows = (docs.select(key, text, lang).join(F.broadcast(chosen), [key, lang])
+            .select(lang, F.substring(text, 1, 4 * EXCERPT_CHARS).alias("_text")).distinct().collect())
     excerpts: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r[0], r[1] or "")):
         excerpts.setdefault(row[0], []).append(_letters(row[1])[:EXCERPT_CHARS])
