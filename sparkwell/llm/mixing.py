@@ -138,11 +138,15 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
         key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every row repeated or left out by its rate, columns unchanged."""
+    """``docs`` with every row repeated or left out by its rate, columns unchanged.
+
+    The classified documents are written to the shared folder once, so that the texts are
+    not classified again for every use of a rate.
+    """
     place = scratch_dir(docs.sparkSession, "mixing")
-    scored = with_posteriors(docs.withColumn("_row", F.xxhash64(key, text)), labelled, list(targets), key, text)
-    scored.select("_tokens", "_posterior").write.parquet(place)
-    rate = fitted_rate(docs.sparkSession.read.parquet(place), targets)
-    copies = scored.withColumn("_copies", _copies(rate, "_row"))
-    return (copies.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    rows = docs.withColumn("_row", F.xxhash64(key, text))
+    with_posteriors(rows, labelled, list(targets), key, text).write.parquet(place)
+    scored = docs.sparkSession.read.parquet(place)
+    rate = fitted_rate(scored.select("_tokens", "_posterior"), targets)
+    return (scored.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), _copies(rate, "_row"))))
             .select(*docs.columns))
