@@ -1,7 +1,7 @@
 """Extraction of posts from raw JSON feed lines.
 
 Lines are parsed once into Spark's VARIANT type by the strict JSON parser
-(double-quoted strings only, no NaN, no duplicate keys); member types are then
+(double-quoted strings only, no NaN; of repeated keys the last counts); member types are then
 read from the variant, so a numeric ``text`` is told apart from a string one.
 """
 
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 FEED_DROP_REASONS = ("empty", "not_json", "not_object", "no_text", "text_not_string")
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z\z"
+
+
+_END_MARK = "end of line"
 
 
 def _vtype(v: Column) -> Column:
@@ -32,8 +35,14 @@ def strip_cr(value: Column | str) -> Column:
 
 
 def parse_variant(body: Column | str) -> Column:
-    """Strict JSON parse of a line into a VARIANT, null when malformed."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """Strict JSON parse of a line into a VARIANT, null when malformed.
+
+    The parser stops after the first complete value, so the line is parsed as the
+    first element of an array that ends with a mark: whatever else stands on the line
+    makes the array malformed or moves the mark.
+    """
+    line = F.col(body) if isinstance(body, str) else body
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_MARK}"]')))
 
 
 def post_stages(df: DataFrame, body: str = "_body", v: str = "_v") -> DataFrame:
@@ -47,12 +56,12 @@ def post_stages(df: DataFrame, body: str = "_body", v: str = "_v") -> DataFrame:
     """
     members = df.select(
         "*",
-        F.rtrim(F.col(body)).alias("_rt"),
-        _vtype(F.col(v)).alias("_kind"),
-        _member(F.col(v), "$.text").alias("_text_v"),
-        _member(F.col(v), "$.id").alias("_id_v"),
-        _member(F.col(v), "$.created_at").alias("_created_v"),
-        _member(F.col(v), "$.user").alias("_user_v"))
+        F.try_variant_get(F.col(v), "$[1]", "string").alias("_mark"),
+        _vtype(_member(F.col(v), "$[0]")).alias("_kind"),
+        _member(F.col(v), "$[0].text").alias("_text_v"),
+        _member(F.col(v), "$[0].id").alias("_id_v"),
+        _member(F.col(v), "$[0].created_at").alias("_created_v"),
+        _member(F.col(v), "$[0].user").alias("_user_v"))
     typed = members.select(
         "*",
         _vtype(F.col("_text_v")).alias("_text_k"),
@@ -63,11 +72,7 @@ def post_stages(df: DataFrame, body: str = "_body", v: str = "_v") -> DataFrame:
         _vtype(_member(F.col("_user_v"), "$.handle")).alias("_handle_k"))
     kind = F.col("_kind")
     is_object = kind.startswith("OBJECT<")
-    is_nested = is_object | kind.startswith("ARRAY<")
-    last = F.substring(F.col("_rt"), -1, 1)
-    # The variant parser stops after the first complete value; anything but
-    # white space after a top-level object or array makes the line malformed.
-    parsed = F.col(v).isNotNull() & (~is_nested | (last == F.lit("}")) | (last == F.lit("]")))
+    parsed = F.coalesce(F.col("_mark") == _END_MARK, F.lit(False))
     reason = (F.when(F.regexp_replace(F.col(body), r"^\s+|\s+\z", "") == "", F.lit("empty"))
               .when(~parsed, F.lit("not_json"))
               .when(~is_object, F.lit("not_object"))

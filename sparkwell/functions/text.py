@@ -72,25 +72,25 @@ def mark_negation(tokens: Column | str) -> Column:
     return F.when(pos == 0, t).otherwise(marked)
 
 
-# The shortest prefix of a space-separated text that ends with a whole
-# negation token: any tokens, then a negator followed by a space or the end.
-_FIRST_NEGATOR_HEAD = (r"(?s)^((?:[^ ]* )*?(?:" + "|".join(NEGATION_WORDS)
-                       + r"|[^ ]*n't[^ ]*))(?= |$)")
+# A whole negation token of a space-separated text. It repeats no group, so
+# texts of any length are matched without recursion.
+_NEGATOR_TOKEN = r"(?:(?<= )|^)(?:" + "|".join(NEGATION_WORDS) + r"|[^ ]*n't[^ ]*)(?= |\z)"
 
 
 def mark_negation_text(normalised: Column | str) -> Column:
     """Negation-marked tokens of a normalised text (see :func:`normalise_text`).
 
     Same result as ``mark_negation(split(normalised, " "))``, computed on the
-    string with two regular expressions: one finds the text up to the first
+    string with two regular expressions: one splits the text at its first
     negator token, the other suffixes every later token. No per-token lambda
     runs, so the expression stays in generated code.
     """
     s = _col(normalised)
-    head = F.regexp_extract(s, _FIRST_NEGATOR_HEAD, 1)
-    tail = s.substr(F.length(head) + 1, F.length(s) + 1)
-    marked_tail = F.regexp_replace(tail, "( [^ ]*)", "$1" + NEG_SUFFIX)
-    return F.split(F.when(head == "", s).otherwise(F.concat(head, marked_tail)), " ", -1)
+    negator = F.regexp_extract(s, _NEGATOR_TOKEN, 0)
+    around = F.split(s, _NEGATOR_TOKEN, 2)
+    marked_tail = F.regexp_replace(F.get(around, F.lit(1)), "( [^ ]*)", "$1" + NEG_SUFFIX)
+    return F.split(F.when(negator == "", s).otherwise(
+        F.concat(F.get(around, F.lit(0)), negator, marked_tail)), " ", -1)
 
 
 def stop_list_with_negation(terms: list[str]) -> list[str]:

@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 def fit_recommender(ratings: DataFrame, rank: int = 10, max_iter: int = 5,
                     reg_param: float = 0.1, seed: int = 42, user: str = "user_id",
                     item: str = "item_id", rating: str = "rating",
-                    num_blocks: int | None = None) -> ALSModel:
+                    num_blocks: int = 16) -> ALSModel:
     """Explicit-feedback ALS with signed factors and a fixed seed.
 
     Each user's and item's penalty is scaled by its number of ratings
     (Spark's weighted-lambda regularisation). Ids must fit in 32 bits.
-    User and item factors are split into ``num_blocks`` blocks each, by
-    default one per core the session has, so every half-iteration keeps all
-    cores busy whatever the cluster size.
+    User and item factors are split into ``num_blocks`` blocks each. The split
+    decides where the random start values fall, so it is a fixed number and not
+    the session's core count: the same ratings give the same factors anywhere.
+    Raise it on clusters with more cores than blocks.
     """
-    blocks = num_blocks or ratings.sparkSession.sparkContext.defaultParallelism
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
               userCol=user, itemCol=item, ratingCol=rating, implicitPrefs=False,
               nonnegative=False, coldStartStrategy="nan",
-              numUserBlocks=blocks, numItemBlocks=blocks)
+              numUserBlocks=num_blocks, numItemBlocks=num_blocks)
     return als.fit(ratings.select(user, item, rating))
 
 

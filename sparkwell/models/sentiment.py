@@ -96,7 +96,7 @@ class SentimentModel:
 
     @classmethod
     def from_frame(cls, df: DataFrame) -> "SentimentModel":
-        rows = df.limit(2 * MAX_VOCABULARY + 2).collect()
+        rows = df.collect()
         terms = sorted({r.term for r in rows})
         index = {t: i for i, t in enumerate(terms)}
         priors, p_present, marks = {}, {}, False
@@ -156,7 +156,7 @@ def fit_naive_bayes(docs: DataFrame, terms: list[str], tokens: str = "tokens",
     rows = docs.select(F.col(label).alias("label"),
                        F.explode(F.concat(F.array(F.lit(None).cast("string")), present)).alias("term"))
     counts = rows.groupBy("label", "term").agg(F.count(F.lit(1)).alias("n"))
-    collected = counts.limit(3 * (len(terms) + 1) + 10).collect()
+    collected = counts.collect()
     n_c = {r.label: r.n for r in collected if r.term is None}
     n_cf = {(r.label, r.term): r.n for r in collected if r.term is not None}
     total, k = sum(n_c.values()), len(n_c)

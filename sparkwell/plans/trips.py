@@ -15,7 +15,7 @@ from sparkwell.operators.latest import latest_per_key, upsert
 from sparkwell.operators.records import first_line_per_group, split_fields
 from sparkwell.operators.summaries import top_k
 from sparkwell.session import job_dir
-from sparkwell.sources.sinks import path_exists, read_latest, write_table
+from sparkwell.sources.sinks import published_versions, read_latest, write_table
 from sparkwell.sources.tables import read_table
 
 HEADER = "base,day,vehicles,trips"
@@ -24,7 +24,7 @@ DEFAULT_THRESHOLD = 16000
 # Validation reasons of a data line, in the order they are checked.
 TRIP_REASONS = ("field_count", "bad_base", "bad_day", "bad_vehicles", "bad_trips")
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _clean_field(f: Column) -> Column:
@@ -52,8 +52,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     veh = F.col("_veh").try_cast("bigint")
     trips = F.col("_trips").try_cast("bigint")
     reason = (F.when(F.col("_n") != 4, F.lit("field_count"))
-              .when(~F.col("_base").rlike(r"^B[0-9]{6}$"), F.lit("bad_base"))
-              .when(~F.col("_day").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") | day.isNull(), F.lit("bad_day"))
+              .when(~F.col("_base").rlike(r"^B[0-9]{6}\z"), F.lit("bad_base"))
+              .when(~F.col("_day").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") | day.isNull(), F.lit("bad_day"))
               .when((F.col("_veh") != "") & (~F.col("_veh").rlike(_DIGITS) | veh.isNull()), F.lit("bad_vehicles"))
               .when(~F.col("_trips").rlike(_DIGITS) | trips.isNull(), F.lit("bad_trips")))
     kind = (F.when((F.col("_body") == "") | (F.col("_body") == HEADER), F.lit("skip"))
@@ -104,7 +104,7 @@ def merge_into_base_days(valid: DataFrame, table: str) -> DataFrame:
     order or after a stopped run changes nothing.
     """
     spark = valid.sparkSession
-    current = read_latest(spark, table) if path_exists(spark, f"{table}/CURRENT") else None
+    current = read_latest(spark, table) if published_versions(spark, table) else None
     merged = upsert(current, valid, RECORD_KEYS, RECORD_ORDER, RECORD_VALUES)
     write_table(merged.select("base", "day", "vehicles", "trips", "landed_at", "line_id"), table)
     return read_latest(spark, table)

@@ -10,10 +10,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all timestamp arithmetic and
-# formatting, adaptive execution for runtime re-planning (partition coalescing,
+# formatting, JSON objects with repeated keys accepted (the last one counts), adaptive execution for runtime re-planning (partition coalescing,
 # skew-join splitting, broadcast decisions from measured sizes).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,10 +35,16 @@ def build_session(app_name: str = "sparkwell", master: str | None = None,
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    configure(spark)
     return spark
 
 
+def configure(spark: SparkSession) -> None:
+    """Set what results depend on in a session that was built elsewhere."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        spark.conf.set(key, DEFAULT_CONF[key])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

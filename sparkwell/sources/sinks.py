@@ -1,8 +1,8 @@
 """Table sinks in the shared folder.
 
-Tables are written whole into a fresh version folder and published by a
-pointer file written last, so a reader never sees a half-written table and a
-job that dies mid-write leaves the previous version in place.
+Tables are written whole into a fresh version folder. Spark adds its success
+mark last, and readers take the newest version that has one, so nobody sees a
+half-written table and a job that dies mid-write leaves the previous version.
 """
 
 from __future__ import annotations
@@ -19,55 +19,39 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = _fs(spark, path)
-    stream = fs.create(hpath, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    jvm = spark._jvm
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
+    return bool(fs.exists(hpath))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def published_versions(spark: SparkSession, path: str) -> list[str]:
+    """Complete versions of a table, oldest first."""
     fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    marks = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(hpath, "v-*/_SUCCESS"))
+    return sorted(mark.getPath().getParent().toString() for mark in marks or [])
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``path`` and publish it.
+    """Write ``df`` as a new version of the table at ``path``.
 
     Returns the version folder. Rewriting the same input gives an equal table,
     so reruns are harmless.
     """
     spark = df.sparkSession
-    version = f"{path}/v-{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    version = f"{path}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    _write_text(spark, f"{path}/CURRENT", version)
     return version
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """Read the published version of a table written by :func:`write_table`."""
-    version = _read_text(spark, f"{path}/CURRENT")
-    if version is None:
+    versions = published_versions(spark, path)
+    if not versions:
         raise FileNotFoundError(f"no published table at {path}")
-    return spark.read.parquet(version.strip())
+    return spark.read.parquet(versions[-1])
 
 
 def write_json_snapshot(df: DataFrame, prefix: str, at: float | None = None) -> str:

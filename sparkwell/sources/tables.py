@@ -44,32 +44,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Compressed input bytes per task when a single-split table is spread out.
-SPREAD_BYTES_PER_TASK = 128 * 1024
-
-
-def _input_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one input table from ``data_dir`` with its declared schema.
 
     Parquet splits by row group, so a table stored as one or a few row groups
-    is read by as many tasks. With ``spread``, such an input is redistributed
-    round-robin into about one task per 128 KB of compressed input (at most
-    the default parallelism), so the per-row work that follows uses the
-    cores; tiny tables and inputs that already have enough splits are left
-    alone.
+    is read by as many tasks. With ``spread``, an input with fewer splits than
+    the session has cores is redistributed round-robin, so the per-row work that
+    follows uses all of them.
     """
     path = table_path(data_dir, name)
     df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread:
-        wanted = min(spark.sparkContext.defaultParallelism,
-                     -(-_input_bytes(spark, path) // SPREAD_BYTES_PER_TASK))
-        if df.rdd.getNumPartitions() < wanted:
-            df = df.repartition(wanted)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     return df

@@ -14,7 +14,6 @@ folders instead of adding copies.
 
 from __future__ import annotations
 
-import time
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,14 +80,23 @@ def _write_batch(df: DataFrame, folder: str) -> None:
     df.write.mode("overwrite").parquet(folder)
 
 
-def _await(query: StreamingQuery, timeout_s: float) -> None:
+def _await(query: StreamingQuery, timeout_s: float | None) -> None:
+    """Wait until the query has drained its input.
+
+    Raises ``TimeoutError`` when a given limit passes first, so that a partial
+    result never looks complete; the next run resumes from the checkpoint.
+    """
     try:
-        query.awaitTermination(timeout_s)
+        ended = True if timeout_s is None else query.awaitTermination(timeout_s)
+        if timeout_s is None:
+            query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
+    if not ended:
+        raise TimeoutError(f"the stream still had input after {timeout_s} s")
 
 
 def score_lines(model: SentimentModel, lines: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
@@ -165,9 +173,9 @@ def start_sentiment_stream(spark: SparkSession, model: SentimentModel, landing_d
 
 def run_sentiment_stream(spark: SparkSession, model: SentimentModel, landing_dir: str,
                          out_dir: str, checkpoint: str, term: str = DEFAULT_TERM,
-                         cap: int | None = None, timeout_s: float = 900) -> DataFrame:
-    """Run the sentiment job until the landed input is exhausted or the time
-    limit passes, then return the recorded history."""
+                         cap: int | None = None, timeout_s: float | None = None) -> DataFrame:
+    """Run the sentiment job until the landed input is exhausted, then return
+    the recorded history. Raises if ``timeout_s`` is given and passes first."""
     query = start_sentiment_stream(spark, model, landing_dir, out_dir, checkpoint, term, cap)
     _await(query, timeout_s)
     return read_history(spark, out_dir)
@@ -175,18 +183,15 @@ def run_sentiment_stream(spark: SparkSession, model: SentimentModel, landing_dir
 
 def run_timed_sentiment_stream(spark: SparkSession, model: SentimentModel, landing_dir: str,
                                out_dir: str, checkpoint: str, seconds: int = 5,
-                               term: str = DEFAULT_TERM, timeout_s: float = 900) -> DataFrame:
+                               term: str = DEFAULT_TERM) -> DataFrame:
     """The sentiment job on fixed processing-time intervals: each interval
     takes every delivery that landed since the last one. Stops once all landed
-    input is processed (or at the time limit) and returns the history, one
+    input is processed and returns the history, one
     entry per interval that ran."""
     query = start_sentiment_stream(spark, model, landing_dir, out_dir, checkpoint, term,
                                    processing_time=f"{seconds} seconds", files_per_batch=None)
-    deadline = time.time() + timeout_s
     try:
-        while query.isActive and time.time() < deadline:
-            query.processAllAvailable()
-            break
+        query.processAllAvailable()
     finally:
         if query.isActive:
             query.stop()
@@ -250,9 +255,9 @@ def start_running_totals(spark: SparkSession, model: SentimentModel, landing_dir
 
     A streaming aggregation keeps the totals in the state store, which the
     checkpoint restores after a restart, so nothing is counted twice. Each
-    batch rewrites the small totals table.
+    batch takes all that has landed and rewrites the small totals table.
     """
-    classified = classify_posts(model, tracked_posts(read_post_stream(spark, landing_dir), term))
+    classified = classify_posts(model, tracked_posts(read_post_stream(spark, landing_dir, None), term))
     totals = classified.groupBy(F.col("predicted").alias("label")).agg(F.count(F.lit(1)).alias("n"))
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -272,7 +277,7 @@ def start_hourly_counts(spark: SparkSession, model: SentimentModel, landing_dir:
     state holds one row per (hour, label), which grows with time covered, not
     with post volume.
     """
-    classified = classify_posts(model, tracked_posts(read_post_stream(spark, landing_dir), term))
+    classified = classify_posts(model, tracked_posts(read_post_stream(spark, landing_dir, None), term))
     hourly = (classified.where(F.col("created_at").isNotNull())
               .groupBy(F.window("created_at", "1 hour").alias("w"), F.col("predicted").alias("label"))
               .agg(F.count(F.lit(1)).alias("n"))
@@ -310,6 +315,6 @@ def start_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 900) -> None:
-    """Wait for an availableNow query to drain its input (or time out)."""
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an availableNow query to drain its input; raises if a given limit passes first."""
     _await(query, timeout_s)
