@@ -7,12 +7,13 @@ of each domain match the targets in the least-squares sense. A rate is how often
 document should be seen in training.
 
 A document's rate only depends on its probabilities and on the handful of gradients so
-far, so each step is one aggregation that returns one number per domain; no rate is
+far, so each step is one aggregation that returns a few numbers per domain; no rate is
 ever stored or sent.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -68,47 +69,56 @@ def with_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], ke
             .drop("_found", "_features", "_p", "_raw", "_guess"))
 
 
-def fitted_rate(posteriors: DataFrame, targets: dict[str, float], steps: int = 40,
+def fitted_rate(posteriors: DataFrame, targets: dict[str, float], steps: int = 20,
                 tolerance: float = 0.002) -> Column:
     """The rate of a document as a function of its ``_posterior``.
 
     ``posteriors`` has the columns ``_tokens`` and ``_posterior``. The domain with the
     largest target share keeps its present tokens, and the other totals follow from it.
     Fitting starts from a rate of one and ends when all totals are within ``tolerance``
-    of the mixture's size, or after ``steps`` gradients.
+    of the mixture's size, or after ``steps`` passes. Errors are measured in the metric in
+    which a gradient step would end at the targets if no rate had to stop at zero; a step
+    that brings the totals no nearer is halved.
     """
     names = list(targets)
     p = [F.col("_posterior")[i] for i in range(len(names))]
     tokens = F.col("_tokens").cast("double")
 
-    def totals(rate: Column) -> list[float]:
-        row = posteriors.agg(*[F.sum(tokens * rate * x) for x in p]).first()
-        return [v or 0.0 for v in row]
-
-    def rate_after(slopes: list[list[float]]) -> Column:
+    def rate_after(slopes: list[np.ndarray]) -> Column:
         """One, moved down every slope in turn and never below zero."""
         if not slopes:
             return F.lit(1.0)
-        steps = F.array(*[F.array(*[F.lit(x) for x in slope]) for slope in slopes])
-        return F.aggregate(steps, F.lit(1.0), lambda rate, slope: F.greatest(
+        moves = F.array(*[F.array(*[F.lit(float(x)) for x in slope]) for slope in slopes])
+        return F.aggregate(moves, F.lit(1.0), lambda rate, slope: F.greatest(
             F.lit(0.0), rate - sum((slope[i] * x for i, x in enumerate(p)), F.lit(0.0))))
 
-    slopes: list[list[float]] = []
-    present = totals(rate_after(slopes))
+    def measured(slopes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens per domain, and how they answer to a slope while no further rate reaches zero."""
+        used = F.when(F.col("_rate") > 0, tokens).otherwise(0.0)
+        row = posteriors.withColumn("_rate", rate_after(slopes)).agg(
+            *[F.sum(tokens * F.col("_rate") * x) for x in p], *[F.sum(used * x * y) for x in p for y in p]).first()
+        values = np.array([v or 0.0 for v in row])
+        return values[:len(p)], values[len(p):].reshape(len(p), len(p))
+
+    slopes: list[np.ndarray] = []
+    present, response = measured(slopes)
     anchor = max(range(len(names)), key=lambda i: targets[names[i]])
     size = present[anchor] / targets[names[anchor]]
     if not size:
         return rate_after(slopes)
-    wanted = [targets[n] * size for n in names]
-    # Errors count relative to a domain's present tokens, so that small domains fit as fast.
-    weight = [1.0 / max(v, 1e-3 * size) for v in present]
-    step = 1.0 / len(names)
+    wanted = np.array([targets[n] for n in names]) * size
+    error = present - wanted
+    slope = np.linalg.pinv(response, rcond=1e-9) @ error
     for _ in range(steps):
-        error = [have - want for have, want in zip(present, wanted)]
-        if max(abs(e) for e in error) <= tolerance * size:
+        if np.abs(error).max() <= tolerance * size:
             break
-        slopes.append([step * e * w for e, w in zip(error, weight)])
-        present = totals(rate_after(slopes))
+        present, response = measured([*slopes, slope])
+        if np.linalg.norm(present - wanted) < np.linalg.norm(error):
+            slopes.append(slope)
+            error = present - wanted
+            slope = np.linalg.pinv(response, rcond=1e-9) @ error
+        else:
+            slope = slope / 2
     return rate_after(slopes)
 
 

@@ -129,6 +129,21 @@ def test_mixture_meets_its_targets(spark):
     assert unlabelled.count() == docs.count()
 
 
+def test_small_shares_are_met_though_many_rates_stop_at_zero(spark):
+    rng = np.random.default_rng(3)
+    posterior = np.concatenate([rng.dirichlet([8, 1, 0.5], 300), rng.dirichlet([0.3, 4, 0.3], 100),
+                                rng.dirichlet([1, 2, 8], 60)])
+    posterior[::9] = [1, 0, 0]
+    tokens = rng.integers(20, 400, len(posterior))
+    table = spark.createDataFrame([(int(n), p.tolist()) for n, p in zip(tokens, posterior)],
+                                  "_tokens long, _posterior array<double>")
+    targets = {"good": 0.98, "poor": 0.01, "toxic": 0.01}
+    rated = table.withColumn("rate", mixing.fitted_rate(table, targets)).toPandas()
+    assert (rated["rate"] >= 0).all() and (rated["rate"] == 0).any()
+    totals = np.stack(rated["_posterior"]).T @ (rated["_tokens"] * rated["rate"])
+    assert totals / totals.sum() == pytest.approx(np.array(list(targets.values())), abs=0.004)
+
+
 def test_transfers_move_the_fewest_bytes():
     flow = sharding.transfers([60, 30, 10], [25, 25, 25, 25])
     assert flow.sum(axis=1).tolist() == [60, 30, 10] and flow.sum(axis=0).tolist() == [25] * 4
