@@ -1,63 +1,26 @@
-"""One-pass, bounded-memory summaries that Spark lacks as built-ins.
-
-Heavy hitters use Misra-Gries summaries: every task keeps at most ``k``
-counters over the token arrays it reads (pandas ``value_counts`` per Arrow
-batch), the summaries are merged by adding counters and cutting back to ``k``
-(Agarwal et al., "Mergeable Summaries", 2012). A counter undercounts its term
-by at most (T - M) / (k + 1), where T is the number of tokens and M the sum of
-the final counters.
-"""
+"""Frequent terms from Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(summary: pd.Series, k: int) -> pd.Series:
-    if len(summary) <= k:
-        return summary
-    cut = summary.nlargest(k + 1).iloc[-1]
-    kept = summary[summary > cut] - cut
-    return kept
-
-
-def _summarise(k: int, col: str):
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            flat = pdf[col].explode().dropna()
-            total += len(flat)
-            if len(flat):
-                summary = _reduce(summary.add(flat.value_counts(), fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"term": [None] + [str(t) for t in summary.index],
-                            "count": [total] + [int(c) for c in summary.values]})
-    return run
-
-
 def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
     """Terms of the array column ``col`` with frequency at least ``support``
     of all tokens, with estimates within ``error`` of all tokens.
 
-    Terms below ``support - 2 * error`` are never returned.
+    Terms below ``support - error`` are never returned. One aggregation, partial
+    per task, whose sketches have a fixed size. An empty table gives no rows.
     """
-    k = int(math.ceil(1.0 / error))
-    parts = df.select(col).mapInPandas(_summarise(k, col), "term string, count long")
-    # The merged summaries hold at most tasks x k rows; checkpointing them to
-    # the shared folder cuts the lineage back to the per-task pandas pass.
-    merged = parts.groupBy("term").agg(F.sum("count").alias("count")).checkpoint()
-    total = merged.where(F.col("term").isNull()).agg(F.sum("count")).first()[0] or 0
-    counters = merged.where(F.col("term").isNotNull())
-    cut_rows = counters.orderBy(F.col("count").desc()).limit(k + 1).collect()
-    cut = cut_rows[k]["count"] if len(cut_rows) > k else 0
-    final = counters.select("term", (F.col("count") - cut).alias("count")).where(F.col("count") > 0)
-    kept_sum = final.agg(F.sum("count")).first()[0] or 0
-    slack = (total - kept_sum) / (k + 1)
-    estimate = F.round(F.col("count") + slack / 2).cast("bigint")
-    result = final.where(F.col("count") + slack >= support * total).select(
-        "term", estimate.alias("frequency_estimate"))
-    return result
+    # A sketch with room for m items is off by at most 3.5 / m of all tokens.
+    tracked = math.ceil(3.5 / error)
+    # No more terms than this can reach the support, estimates included.
+    most = math.ceil(1 / (support - error))
+    summary = df.select(F.explode(col).alias("term")).where("term is not null").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(term, {most}, {tracked})").alias("top"))
+    return summary.select("total", F.inline("top")).where(F.col("count") >= support * F.col("total")).select(
+        F.col("item").alias("term"), F.col("count").alias("frequency_estimate"))

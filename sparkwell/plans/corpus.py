@@ -137,9 +137,9 @@ def top_vocabulary(spark: SparkSession, data_dir: str, n: int = 200) -> DataFram
 
 def approx_top_terms(spark: SparkSession, data_dir: str, support: float = 0.005,
                      error: float = 0.0005) -> DataFrame:
-    """Heavy-hitter terms in one bounded-memory pass (mergeable Misra-Gries
-    summaries per task): every term at or above ``support`` of all tokens, and
-    none below ``support - 2 * error``, each within ``error`` of its count."""
+    """Heavy-hitter terms in one bounded-memory pass (mergeable sketches): every
+    term at or above ``support`` of all tokens, and none below
+    ``support - error``, each within ``error`` of its count."""
     return heavy_hitters(_staged(spark, data_dir), "kept", support, error)
 
 

@@ -60,14 +60,20 @@ def track_keyword(posts: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
 def number_batches(lines: DataFrame) -> DataFrame:
     """One row per landed file with its 0-based batch id in arrival order.
 
-    The per-file aggregate is partial per task; only one row per file reaches
-    the final ordering.
+    Files are ranked within their landing day, and the number of files of all
+    earlier days is added, so only one row per day reaches a single task.
     """
     files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"),
                                            F.count(F.lit(1)).alias("n_lines"))
-    w = Window.orderBy("landed_at", "file_name")
-    return files.select((F.row_number().over(w) - 1).cast("bigint").alias("batch_id"),
-                        "file_name", "landed_at", "n_lines")
+    # Files without a landing time come first, as they do when sorted by it.
+    files = files.withColumn("day", F.coalesce(F.to_date("landed_at"), F.lit("0001-01-01").cast("date")))
+    earlier = F.sum("n_files").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    days = (files.groupBy("day").agg(F.count(F.lit(1)).alias("n_files"))
+            .select("day", F.coalesce(earlier, F.lit(0)).alias("n_earlier")))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy("landed_at", "file_name"))
+    return (files.withColumn("rank", rank).join(days, "day")
+            .select((F.col("n_earlier") + F.col("rank") - 1).cast("bigint").alias("batch_id"),
+                    "file_name", "landed_at", "n_lines"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkwell.plans import feed
 from tests.oracle import assert_same, duck
@@ -102,3 +103,14 @@ def test_sketches_within_bounds(spark, sf_mid):
     assert set(got) == set(exact)
     for day, users in exact.items():
         assert abs(got[day] - len(users)) <= 0.05 * len(users)
+
+
+def test_files_are_numbered_across_days(spark):
+    rows = [("c", "2031-01-02 00:00:00"), ("b", "2031-01-01 23:59:59"), ("a", "2031-01-02 00:00:00"),
+            ("d", None), ("e", "2031-01-01 00:00:01"), ("a", "2031-01-02 00:00:00"), ("f", "2031-03-01 12:00:00")]
+    lines = spark.createDataFrame(rows, "file_name string, landed_at string").withColumn(
+        "landed_at", F.col("landed_at").cast("timestamp"))
+    got = feed.number_batches(lines).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.file_name, r.n_lines) for r in got] == [
+        (0, "d", 1), (1, "e", 1), (2, "b", 1), (3, "a", 2), (4, "c", 1), (5, "f", 1)]
+    assert feed.number_batches(lines.limit(0)).count() == 0
