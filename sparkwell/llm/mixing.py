@@ -1,18 +1,20 @@
 """Mix documents so that the tokens of each domain reach a target share.
 
 A classifier trained on labelled documents gives every document a probability for each
-domain, so that a document counts towards several domains at once. Projected gradient
-descent then fits one rate per document, never negative, for which the expected tokens
-of each domain match the targets in the least-squares sense. A rate is how often the
-document should be seen in training.
-
-A document's rate only depends on its probabilities and on the handful of gradients so
-far, so each step is one aggregation that returns a few numbers per domain; no rate is
-ever stored or sent.
+domain, so that a document counts towards several domains at once. Of all rates, never
+negative, for which the expected tokens of each domain match the targets, the documents
+get those that lie nearest to one. A rate is how often the document should be seen in
+training.
+
+These rates follow from one price per domain and the document's probabilities. Newton's
+method finds the prices; each step is one aggregation that returns a few numbers per
+domain, and no rate is ever stored or sent.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -29,13 +31,14 @@ MAX_LABELLED = 20_000
 
 
 def with_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], key: str = "doc_id",
-                    text: str = "text", max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``docs`` with ``_tokens`` and ``_posterior``, one probability per domain.
+                    text: str = "text", max_labelled: int = MAX_LABELLED) -> tuple[DataFrame, list[str]]:
+    """``docs`` with ``_tokens`` and ``_posterior``, one probability per domain; the domains learned.
 
     ``labelled`` has the columns ``key`` and ``domain``. The classifier is a logistic
     regression over the tokens that a text holds, fitted on at most ``max_labelled``
-    labelled documents, chosen by the hash of their key. If only one domain has labelled
-    documents, every document belongs to it; if none has, to all in equal parts.
+    labelled documents, chosen by the hash of their key. A domain without any of them in
+    ``docs`` is not learned and has probability zero. If only one domain is learned, every
+    document belongs to it; if none is, to all in equal parts.
     """
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_found", outputCol="_features")
 
@@ -56,70 +59,102 @@ def with_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], ke
             certain = [1.0 if i in seen else 0.0 if seen else 1.0 / len(domains) for i in range(len(domains))]
             posterior = F.array(*[F.lit(p) for p in certain])
         else:
+            known = F.array_position(F.array(*[F.lit(float(i)) for i in seen]), F.col("_label")) - 1
             model = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
                                        regParam=0.003, maxIter=40, probabilityCol="_p", rawPredictionCol="_raw",
-                                       predictionCol="_guess").fit(training)
-            counted = model.transform(counted)
-            # Domains after the last labelled one have no probability of their own.
-            posterior = F.concat(vector_to_array("_p"),
-                                 F.array_repeat(F.lit(0.0), len(domains) - model.numClasses))
+                                       predictionCol="_guess").fit(training.withColumn("_label", known.cast("double")))
+            counted = model.transform(counted).withColumn("_p", vector_to_array("_p"))
+            posterior = F.array(*[F.col("_p")[seen.index(i)] if i in seen else F.lit(0.0)
+                                  for i in range(len(domains))])
     finally:
         training.unpersist()
-    return (counted.withColumn("_posterior", posterior)
-            .drop("_found", "_features", "_p", "_raw", "_guess"))
+    scored = counted.withColumn("_posterior", posterior).drop("_found", "_features", "_p", "_raw", "_guess")
+    return scored, [domains[i] for i in seen]
 
 
-def fitted_rate(posteriors: DataFrame, targets: dict[str, float], steps: int = 20,
-                tolerance: float = 0.002) -> Column:
-    """The rate of a document as a function of its ``_posterior``.
+def reachable_targets(targets: dict[str, float], learned: list[str]) -> dict[str, float]:
+    """``targets`` with a share of zero for domains that were not learned, the others adding up to one."""
+    total = sum(targets[d] for d in learned)
+    if not total:
+        raise ValueError(f"No labelled document belongs to a domain with a target share: {targets}")
+    return {d: share / total if d in learned else 0.0 for d, share in targets.items()}
 
-    ``posteriors`` has the columns ``_tokens`` and ``_posterior``. The domain with the
-    largest target share keeps its present tokens, and the other totals follow from it.
-    Fitting starts from a rate of one and ends when all totals are within ``tolerance``
-    of the mixture's size, or after ``steps`` passes. Errors are measured in the metric in
-    which a gradient step would end at the targets if no rate had to stop at zero; a step
-    that brings the totals no nearer is halved.
+
+def fitted_prices(measured: Callable[[np.ndarray], np.ndarray], shares: np.ndarray,
+                  tolerance: float = 0.002, max_passes: int = 100) -> np.ndarray:
+    """The price of each domain at which the totals reach ``shares``.
+
+    A document's rate is one less the prices times its probabilities, and at least zero.
+    ``measured`` returns for given prices the tokens per domain, how they answer to a
+    change of prices while no further rate reaches zero, half the sum of tokens times
+    squared rates, and the least price that a document pays. The rates nearest to one
+    belong to the minimum of a convex function of the prices, so steps that lower it
+    enough always lead there, unless no rates reach the targets: then a ValueError is raised.
     """
-    names = list(targets)
-    p = [F.col("_posterior")[i] for i in range(len(names))]
-    tokens = F.col("_tokens").cast("double")
+    n = len(shares)
+
+    def look(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float]:
+        values = measured(prices)
+        return values[:n], values[n:-2].reshape(n, n), values[-2], values[-1]
 
-    def rate_after(slopes: list[np.ndarray]) -> Column:
-        """One, moved down every slope in turn and never below zero."""
-        if not slopes:
-            return F.lit(1.0)
-        moves = F.array(*[F.array(*[F.lit(float(x)) for x in slope]) for slope in slopes])
-        return F.aggregate(moves, F.lit(1.0), lambda rate, slope: F.greatest(
-            F.lit(0.0), rate - sum((slope[i] * x for i, x in enumerate(p)), F.lit(0.0))))
-
-    def measured(slopes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens per domain, and how they answer to a slope while no further rate reaches zero."""
-        used = F.when(F.col("_rate") > 0, tokens).otherwise(0.0)
-        row = posteriors.withColumn("_rate", rate_after(slopes)).agg(
-            *[F.sum(tokens * F.col("_rate") * x) for x in p], *[F.sum(used * x * y) for x in p for y in p]).first()
-        values = np.array([v or 0.0 for v in row])
-        return values[:len(p)], values[len(p):].reshape(len(p), len(p))
-
-    slopes: list[np.ndarray] = []
-    present, response = measured(slopes)
-    anchor = max(range(len(names)), key=lambda i: targets[names[i]])
-    size = present[anchor] / targets[names[anchor]]
+    prices = np.zeros(n)
+    present, response, squares, least = look(prices)
+    # The domain with the largest share keeps its present tokens.
+    anchor = int(np.argmax(shares))
+    size = present[anchor] / shares[anchor]
     if not size:
-        return rate_after(slopes)
-    wanted = np.array([targets[n] for n in names]) * size
-    error = present - wanted
-    slope = np.linalg.pinv(response, rcond=1e-9) @ error
-    for _ in range(steps):
+        return prices
+    wanted, everything = shares * size, response
+    step, length = None, 1.0
+    for _ in range(max_passes):
+        error = present - wanted
         if np.abs(error).max() <= tolerance * size:
+            return prices
+        # All rates are at least zero, so totals times such prices cannot be negative.
+        if least >= 0 and prices @ wanted < -tolerance * size * np.abs(prices).sum():
             break
-        present, response = measured([*slopes, slope])
-        if np.linalg.norm(present - wanted) < np.linalg.norm(error):
-            slopes.append(slope)
-            error = present - wanted
-            slope = np.linalg.pinv(response, rcond=1e-9) @ error
+        if step is None:
+            step, length = np.linalg.pinv(response + 1e-8 * everything, rcond=1e-12) @ error, 1.0
+        tried = prices + length * step
+        found = look(tried)
+        if found[2] + tried @ wanted <= squares + prices @ wanted - 1e-4 * length * (step @ error):
+            prices, (present, response, squares, least), step = tried, found, None
         else:
-            slope = slope / 2
-    return rate_after(slopes)
+            length /= 4
+    raise ValueError(f"No rates reach the shares {shares.tolist()}; the nearest found give "
+                     f"{(present / max(present.sum(), 1e-300)).tolist()}")
+
+
+def fitted_rate(posteriors: DataFrame, targets: dict[str, float], tolerance: float = 0.002) -> Column:
+    """The rate of a document as a function of its ``_posterior``.
+
+    ``posteriors`` has the columns ``_tokens`` and ``_posterior``. The domain with the
+    largest target share keeps its present tokens, and the other totals follow from it.
+    All totals end within ``tolerance`` of the mixture's size; if no rates reach them, a
+    ValueError is raised.
+    """
+    p = [F.col("_posterior")[i] for i in range(len(targets))]
+    tokens = F.col("_tokens").cast("double")
+
+    def paid(prices: np.ndarray) -> Column:
+        return sum((F.lit(float(price)) * x for price, x in zip(prices, p)), F.lit(0.0))
+
+    def measured(prices: np.ndarray) -> np.ndarray:
+        rate = F.col("_rate")
+        used = F.when(rate > 0, tokens).otherwise(0.0)
+        row = posteriors.withColumn("_paid", paid(prices)).withColumn(
+            "_rate", F.greatest(F.lit(0.0), 1 - F.col("_paid"))).agg(
+            *[F.sum(tokens * rate * x) for x in p], *[F.sum(used * x * y) for x in p for y in p],
+            F.sum(tokens * rate * rate) / 2, F.min(F.when(tokens > 0, F.col("_paid")))).first()
+        return np.array([v or 0.0 for v in row])
+
+    prices = fitted_prices(measured, np.array(list(targets.values())), tolerance)
+    return F.greatest(F.lit(0.0), 1 - paid(prices))
+
+
+def _rate(scored: DataFrame, targets: dict[str, float], learned: list[str]) -> Column:
+    """The fitted rate; one for every document if there are no labels to tell domains apart."""
+    return fitted_rate(scored, reachable_targets(targets, learned)) if learned else F.lit(1.0)
 
 
 def _copies(rate: Column, *identity: str) -> Column:
@@ -132,15 +167,18 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_tokens``, a probability per domain, ``rate``, ``copies``.
 
-    ``targets`` maps domains to shares that add up to one. Null and empty texts have no
+    ``targets`` maps domains to shares that add up to one. Domains without labelled
+    documents in ``docs`` are left out and the other shares grow in proportion; without
+    any labels all rates are one. Targets that no rates reach raise a ValueError. Null and empty texts have no
     tokens and are rated by the classifier like any text. Rows with equal key and text
     get equal numbers. An empty table gives no rows; other columns are ignored.
     """
     place = scratch_dir(docs.sparkSession, "mixing")
     rows = docs.select(key, text).withColumn("_row", F.xxhash64(key, text))
-    with_posteriors(rows, labelled, list(targets), key, text).drop(text).write.parquet(place)
+    scored, learned = with_posteriors(rows, labelled, list(targets), key, text)
+    scored.drop(text).write.parquet(place)
     table = docs.sparkSession.read.parquet(place)
-    rated = table.withColumn("rate", fitted_rate(table, targets))
+    rated = table.withColumn("rate", _rate(table, targets, learned))
     return rated.select(key, F.col("_tokens").alias("n_tokens"),
                         *[F.col("_posterior")[i].alias(f"p_{d}") for i, d in enumerate(targets)],
                         "rate", _copies(F.col("rate"), "_row").alias("copies"))
@@ -150,13 +188,16 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
         key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every row repeated or left out by its rate, columns unchanged.
 
+    Rates and targets are those of ``document_rates``.
+
     The classified documents are written to the shared folder once, so that the texts are
     not classified again for every use of a rate.
     """
     place = scratch_dir(docs.sparkSession, "mixing")
     rows = docs.withColumn("_row", F.xxhash64(key, text))
-    with_posteriors(rows, labelled, list(targets), key, text).write.parquet(place)
+    classified, learned = with_posteriors(rows, labelled, list(targets), key, text)
+    classified.write.parquet(place)
     scored = docs.sparkSession.read.parquet(place)
-    rate = fitted_rate(scored.select("_tokens", "_posterior"), targets)
+    rate = _rate(scored.select("_tokens", "_posterior"), targets, learned)
     return (scored.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), _copies(rate, "_row"))))
             .select(*docs.columns))

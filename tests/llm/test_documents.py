@@ -144,6 +144,24 @@ def test_small_shares_are_met_though_many_rates_stop_at_zero(spark):
     assert totals / totals.sum() == pytest.approx(np.array(list(targets.values())), abs=0.004)
 
 
+def test_mixture_leaves_out_domains_without_labelled_documents(spark):
+    rows = [(i, made_up(60, i, 300) + (" bad awful" if i % 4 == 0 else "")) for i in range(10, 210)]
+    labelled = spark.createDataFrame([(i, "toxic" if i % 4 == 0 else "good") for i, _ in rows],
+                                     "doc_id long, domain string")
+    targets = {"good": 0.9, "poor": 0.05, "toxic": 0.05}
+    rated = mixing.document_rates(documents(spark, rows), labelled, targets).toPandas()
+    assert (rated.p_poor == 0).all()
+    totals = [(rated.n_tokens * rated.rate * rated[f"p_{d}"]).sum() for d in ("good", "toxic")]
+    assert totals[0] / sum(totals) == pytest.approx(0.9 / 0.95, abs=0.005)
+    assert rated.rate[rated.doc_id % 4 != 0].between(0.9, 1.2).all()
+
+
+def test_mixture_that_cannot_be_met_raises(spark):
+    table = spark.createDataFrame([(100, [0.8, 0.2]), (50, [0.6, 0.4])], "_tokens long, _posterior array<double>")
+    with pytest.raises(ValueError, match="No rates reach"):
+        mixing.fitted_rate(table, {"good": 0.99, "poor": 0.01})
+
+
 def test_transfers_move_the_fewest_bytes():
     flow = sharding.transfers([60, 30, 10], [25, 25, 25, 25])
     assert flow.sum(axis=1).tolist() == [60, 30, 10] and flow.sum(axis=0).tolist() == [25] * 4
