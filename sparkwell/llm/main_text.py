@@ -1,6 +1,7 @@
 """The main text of web pages.
 
-A page is read into a tree without menus, forms, scripts and the like. Every paragraph earns
+A page is read into a tree without menus, scripts and the like. Elements whose names speak of
+comments, sidebars or similar go too, unless they enclose the article. Every paragraph earns
 points for its length and its commas and passes them to its ancestors, in full to the nearest
 and by half to the next. What a container earned is discounted by the share of its text that
 lies in links. The best container and those of its siblings that earned well are the article.
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
-DROPPED = set("script style noscript template svg math iframe object canvas head title nav footer aside form button "
+DROPPED = set("script style noscript template svg math iframe object canvas head title nav footer aside button "
               "select textarea input menu dialog".split())
 #: Elements that start and end a block of text.
-BLOCKS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
+BLOCKS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 "
              "h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-#: Words in a class, id or role that mark what surrounds an article.
+#: Words in a class, id or role that mark what surrounds an article, or a wrapper that has such parts.
 AROUND = set("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
              "complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr masthead menu modal "
              "nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion related "
@@ -34,13 +35,19 @@ AROUND = set("ad ads advert adverts advertisement advertising alert banner bread
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
         "th": {"td", "th", "tr"}, "option": {"option"}}
 _WORD = re.compile(r"[a-z]+")
+#: A marked element with more than this share of the page's paragraph text is a wrapper. A name that is nothing but
+#: such a word ("comments") mostly tells what the element is, a longer one ("no-comments") often what the page has.
+WRAPPER_SHARE, NAMED_WRAPPER_SHARE = 0.5, 0.9
+#: Text of other blocks counts as a paragraph from this many characters on.
+PARAGRAPH_CHARS = 100
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "skipped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "content", "skipped", "wrapper_share", "points", "chars", "linked")
 
     def __init__(self, tag: str, parent: "Element | None", skipped: bool):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.wrapper_share: float | None = None
         self.content: list[Element | str] = []
         self.points = 0.0
         self.chars = self.linked = 0
@@ -60,7 +67,9 @@ class _Tree(HTMLParser):
         for opened, starts in ENDS.items():
             if tag in starts:
                 self._close({opened}, {"ul", "ol", "dl", "table", "select"})
-        element = Element(tag, self.open, self.open.skipped or self._is_around(tag, attrs))
+        element = Element(tag, self.open, self.open.skipped or self._is_dropped(tag, attrs))
+        if tag not in ("html", "body", "article", "main"):
+            element.wrapper_share = _wrapper_share(tag, attrs)
         self.elements.append(element)
         self.open.content.append(element)
         if tag not in VOID:
@@ -86,7 +95,7 @@ class _Tree(HTMLParser):
         if element.parent is not None:
             self.open = element.parent
 
-    def _is_around(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED:
             return True
         if tag in ("html", "body", "article", "main"):
@@ -99,8 +108,6 @@ class _Tree(HTMLParser):
                 return True
         for name, value in attrs:
             value = (value or "").lower()
-            if name in ("class", "id", "role") and not AROUND.isdisjoint(_WORD.findall(value)):
-                return True
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
             if name == "style" and "display:none" in value.replace(" ", ""):
@@ -108,6 +115,46 @@ class _Tree(HTMLParser):
         return False
 
 
+def _wrapper_share(tag: str, attrs: list[tuple[str, str | None]]) -> float | None:
+    """The share of text above which an element marked as surroundings is a wrapper; None without a mark."""
+    names = [name for key, value in attrs if key in ("class", "id", "role") for name in (value or "").lower().split()]
+    if not AROUND.isdisjoint(names):
+        return NAMED_WRAPPER_SHARE
+    if tag == "form" or any(not AROUND.isdisjoint(_WORD.findall(name)) for name in names):
+        return WRAPPER_SHARE
+    return None
+
+
+def _leave_out_surroundings(elements: list[Element]) -> None:
+    """Skip the marked elements, except wrappers: they hold all articles or most of the paragraph text."""
+    inline: dict[int, int] = {}
+    prose: dict[int, int] = {}
+    articles: dict[int, int] = {}
+    for element in reversed(elements):
+        if element.skipped:
+            continue
+        chars = len("".join("".join(c for c in element.content if isinstance(c, str)).split()))
+        chars += inline.get(id(element), 0)
+        above = element.parent
+        if element.tag not in BLOCKS and above is not None:
+            inline[id(above)] = inline.get(id(above), 0) + chars
+        elif element.tag in ("p", "pre", "blockquote") or chars >= PARAGRAPH_CHARS:
+            prose[id(element)] = prose.get(id(element), 0) + chars
+        articles[id(element)] = articles.get(id(element), 0) + (element.tag in ("article", "main"))
+        if above is not None:
+            prose[id(above)] = prose.get(id(above), 0) + prose.get(id(element), 0)
+            articles[id(above)] = articles.get(id(above), 0) + articles[id(element)]
+    page = id(elements[0])
+    for element in elements:
+        if element.parent is not None and element.parent.skipped:
+            element.skipped = True
+        elif element.wrapper_share is not None and not element.skipped:
+            wraps = articles[id(element)] and articles[id(element)] == articles[page]
+            element.skipped = not wraps and prose.get(id(element), 0) <= element.wrapper_share * prose.get(page, 0)
+        if element.skipped:
+            element.content = []
+
+
 def _measure(elements: list[Element]) -> None:
     """Text and link lengths of all elements, then the points of the containers."""
     commas: dict[int, int] = {}
@@ -189,6 +236,7 @@ def article_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _leave_out_surroundings(tree.elements)
     _measure(tree.elements)
     return "\n\n".join(block for block in _blocks(_article(tree.elements)) if block)
 

@@ -38,6 +38,16 @@ def test_main_text_leaves_out_what_surrounds_the_article():
         ["Title & more", story.strip(), "Second line bold text.", "one", "two"])
 
 
+def test_wrappers_named_after_their_parts_keep_the_article():
+    story = "A long first paragraph, with commas, and words. " * 5
+    replies = f"<div class=comments><article><p>{story}</p></article></div>"
+    for start, end in (("<div class='site has-sidebar'>", "</div>"), ("<div id=content class=no-comments>", "</div>"),
+                       ("<form action=/page>", "</form>")):
+        for body in (f"<p>{story}</p>", f"<article><p>{story}</p></article>", f"<main><p>{story}</p>{replies}</main>"):
+            page = f"<body>{start}{body}<div class=sidebar><p>Other stories</p></div>{end}</body>"
+            assert main_text.article_text(page) == story.strip()
+
+
 def test_broken_and_empty_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain words", "x"), (4, "<p>open", "x"),
                                    (5, "<div>" * 5000 + "deep" + "</div>" * 5000, "x"), (5, "</p></div>", "x")],
