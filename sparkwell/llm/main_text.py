@@ -4,7 +4,8 @@ A page is read into a tree without menus, scripts and the like. Elements whose n
 comments, sidebars or similar go too, unless they enclose the article. Every paragraph earns
 points for its length and its commas and passes them to its ancestors, in full to the nearest
 and by half to the next. What a container earned is discounted by the share of its text that
-lies in links. The best container and those of its siblings that earned well are the article.
+lies in links. The best container and its siblings are the article, without those that are
+marked as surroundings or consist largely of links and earned little.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ DROPPED = set("script style noscript template svg math iframe object canvas head
 #: Elements that start and end a block of text.
 BLOCKS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 "
              "h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words in a class, id or role that mark what surrounds an article, or a wrapper that has such parts.
 AROUND = set("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
              "complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr masthead menu modal "
@@ -186,7 +186,7 @@ def _measure(elements: list[Element]) -> None:
 
 
 def _article(elements: list[Element]) -> list[Element]:
-    """The best container, or the article that encloses it, and its well-earning siblings."""
+    """The best container, or the article that encloses it, and its siblings with few links."""
     able = [e for e in elements if not e.skipped and e.chars and e.tag in BLOCKS | {"html"}]
     if not able:
         return []
@@ -198,14 +198,21 @@ def _article(elements: list[Element]) -> list[Element]:
         above = above.parent
     if best.parent is None:
         return [best]
-    kept = []
+    # Text and inline elements between two blocks belong together.
+    parts: list[list[Element | str]] = [[]]
     for sibling in best.parent.content:
-        if isinstance(sibling, str) or sibling.skipped or not sibling.chars:
-            continue
-        plain = sibling.linked / sibling.chars < 0.25
-        if sibling is best or sibling.points >= 0.2 * best.points or plain and (
-                sibling.tag in HEADINGS or sibling.tag in ("p", "pre", "blockquote")):
-            kept.append(sibling)
+        if isinstance(sibling, str) or sibling.tag not in BLOCKS:
+            parts[-1].append(sibling)
+        else:
+            parts += [[sibling], []]
+    kept = []
+    for part in parts:
+        chars = sum(len("".join(x.split())) if isinstance(x, str) else x.chars for x in part)
+        linked = sum(x.linked for x in part if isinstance(x, Element))
+        marked = any(isinstance(x, Element) and x.chars and x.wrapper_share is not None for x in part)
+        earned = any(isinstance(x, Element) and x.points >= 0.2 * best.points for x in part)
+        if best in part or chars and not marked and (earned or linked / chars < 0.25):
+            kept.extend(part)
     return kept
 
 

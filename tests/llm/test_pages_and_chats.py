@@ -48,6 +48,15 @@ def test_wrappers_named_after_their_parts_keep_the_article():
             assert main_text.article_text(page) == story.strip()
 
 
+def test_short_parts_of_an_article_stay():
+    story = "A long first paragraph, with commas, and words. " * 5
+    page = f"""<body><div>{f'<p>{story}</p>' * 20}</div><ul><li>one<li>two</ul>Loose <b>words</b> here.
+      <table><tr><td>cell</table><div><a href=/1>Other</a> <a href=/2>stories</a></div>
+      <div class=related><p>More stories</p></div><div><p>A short closing paragraph.</p></div></body>"""
+    assert main_text.article_text(page).split("\n\n") == [
+        *[story.strip()] * 20, "one", "two", "Loose words here.", "cell", "A short closing paragraph."]
+
+
 def test_broken_and_empty_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain words", "x"), (4, "<p>open", "x"),
                                    (5, "<div>" * 5000 + "deep" + "</div>" * 5000, "x"), (5, "</p></div>", "x")],
