@@ -1,16 +1,16 @@
 """Benchmark items inside training documents, found by SimHash over item-sized windows.
 
-Texts are compared as bags of five-word runs, where a run that several benchmark items
-share weighs less. For every item length, the windows of that length in a document get
+Texts are compared as bags of five-word runs, once with equal weights and once with less
+weight for runs that several benchmark items share; either similarity counts. For every item length, the windows of that length in a document get
 a 64-bit SimHash. Splitting the hash into eight bytes guarantees that a window within
 ``RADIUS`` bits of an item has a byte within two bits of the item's, so a small table
-per byte yields all of them. The weighted similarity of each such window is then
+per byte yields all of them. The similarity of each such window is then
 computed exactly.
 
 A window is no more similar to an item than the share of its weight that lies in runs of
 items, so only windows that reach the similarity by this bound are hashed. Everything happens in the task that reads the
-document; nothing is shuffled. The benchmark travels to the tasks in blocks of
-``BLOCK_ITEMS`` items, all of which look at the text in one pass.
+document; nothing is shuffled. The whole benchmark travels to the tasks as one index, whose
+items are compared with a document's windows in blocks of ``BLOCK_ITEMS``.
 """
 
 from __future__ import annotations
@@ -46,12 +46,12 @@ def _fingerprints(votes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """Benchmark items grouped by their number of runs."""
+    """Benchmark items in groups: number of runs, equal weights or not, items, fingerprints, near bytes."""
 
     runs: np.ndarray
     weights: np.ndarray
     bags: dict[int, tuple[np.ndarray, np.ndarray]]
-    sizes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    groups: list[tuple[int, bool, np.ndarray, np.ndarray, np.ndarray]]
     seen: np.ndarray
 
     @classmethod
@@ -63,31 +63,36 @@ class ItemIndex:
         known, items = np.unique(np.concatenate(every or [np.zeros(0, np.uint64)]), return_counts=True)
         index = cls(known, 1.0 / np.maximum(items, 1),
                     {i: np.unique(r, return_counts=True) for i, r in runs.items()},
-                    {}, np.zeros(_SEEN_BITS + 1, dtype=bool))
+                    [], np.zeros(_SEEN_BITS + 1, dtype=bool))
         index.seen[known & np.uint64(_SEEN_BITS)] = True
+        # With less weight for shared runs, an item without any is never less similar than with equal weights.
+        sharing = {i for i, r in runs.items() if (index.weigh(r)[0] < 1).any()}
         for size in sorted({len(r) for r in runs.values()}):
             members = [i for i, r in runs.items() if len(r) == size]
-            prints = np.concatenate([
-                _fingerprints(_votes(runs[i], index.weigh(runs[i])[0]).sum(axis=0)[None]) for i in members])
-            near = np.stack([_BYTE_DISTANCE[:, prints[:, b]] <= 2 for b in range(8)])
-            index.sizes[size] = (np.array(members), prints, near)
+            for equal, chosen in ((False, members), (True, [i for i in members if i in sharing])):
+                for first in range(0, len(chosen), BLOCK_ITEMS):
+                    block = chosen[first:first + BLOCK_ITEMS]
+                    prints = np.concatenate([_fingerprints(_votes(
+                        runs[i], index.weigh(runs[i], equal)[0]).sum(axis=0)[None]) for i in block])
+                    near = np.stack([_BYTE_DISTANCE[:, prints[:, b]] <= 2 for b in range(8)])
+                    index.groups.append((size, equal, np.array(block), prints, near))
         return index
 
-    def weigh(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def weigh(self, runs: np.ndarray, equal: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Weight of each run, and whether any item holds it."""
         if not len(self.runs):
             return np.ones(len(runs)), np.zeros(len(runs), dtype=bool)
         at = np.minimum(np.searchsorted(self.runs, runs), len(self.runs) - 1)
         known = self.runs[at] == runs
-        return np.where(known, self.weights[at], 1.0), known
+        return np.where(known & (not equal), self.weights[at], 1.0), known
 
-    def similarity(self, item: int, window: np.ndarray) -> float:
+    def similarity(self, item: int, window: np.ndarray, equal: bool = False) -> float:
         """Weighted Jaccard similarity of an item and a window, repeats counted."""
         mine, n_mine = self.bags[item]
         theirs, n_theirs = np.unique(window, return_counts=True)
         _, i, j = np.intersect1d(mine, theirs, assume_unique=True, return_indices=True)
-        shared = (self.weigh(mine[i])[0] * np.minimum(n_mine[i], n_theirs[j])).sum()
-        total = (self.weigh(mine)[0] * n_mine).sum() + (self.weigh(theirs)[0] * n_theirs).sum() - shared
+        shared = (self.weigh(mine[i], equal)[0] * np.minimum(n_mine[i], n_theirs[j])).sum()
+        total = (self.weigh(mine, equal)[0] * n_mine).sum() + (self.weigh(theirs, equal)[0] * n_theirs).sum() - shared
         return float(shared / total)
 
     def search(self, text: str | None) -> list[tuple[int, float, int, int]]:
@@ -99,20 +104,22 @@ class ItemIndex:
         if not len(hits):
             return []
         best: dict[int, tuple[float, int, int]] = {}
-        reach = max(self.sizes)
+        reach = max(group[0] for group in self.groups)
         for stretch in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
             low = max(0, stretch[0] - reach)
             part = runs[low:stretch[-1] + reach + 1]
-            self._search_part(part, *self.weigh(part), int(low), best)
+            for equal in sorted({group[1] for group in self.groups}):
+                self._search_part(part, equal, int(low), best)
         return [(i, s, first, n) for i, (s, first, n) in sorted(best.items())]
 
-    def _search_part(self, runs, weights, known, low, best) -> None:
+    def _search_part(self, runs, equal, low, best) -> None:
+        weights, known = self.weigh(runs, equal)
         sums = np.concatenate([np.zeros((1, 64)), np.cumsum(_votes(runs, weights), axis=0)])
         total = np.concatenate([[0.0], np.cumsum(weights)])
         shared = np.concatenate([[0.0], np.cumsum(weights * known)])
-        for size, (members, prints, near) in self.sizes.items():
+        for size, weighing, members, prints, near in self.groups:
             length = min(size, len(runs))
-            if length < SIMILARITY * size:
+            if weighing != equal or length < SIMILARITY * size:
                 continue
             # The similarity is at most the share of the window's weight that any item holds.
             starts = np.flatnonzero(shared[length:] - shared[:-length]
@@ -127,15 +134,15 @@ class ItemIndex:
             within = np.bitwise_count(windows[at] ^ prints[of]).sum(axis=1) <= RADIUS
             for w, m in zip(at[within], of[within]):
                 start, item = int(starts[w]), int(members[m])
-                value = self.similarity(item, runs[start:start + length])
+                value = self.similarity(item, runs[start:start + length], equal)
                 if value >= SIMILARITY and value > best.get(item, (0.0,))[0]:
                     best[item] = (value, low + start, length + RUN - 1)
 
 
-def _searcher(index: ItemIndex, offset: int):
+def _searcher(index: ItemIndex):
     @F.pandas_udf(_LEAKS)
     def leaks(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"item": offset + i, "similarity": s, "first_word": first, "n_words": n}
+        return pd.Series([[{"item": i, "similarity": s, "first_word": first, "n_words": n}
                            for i, s, first, n in index.search(t)] for t in texts])
     # Spark may repeat a deterministic function in filters that it derives from a plan.
     return leaks.asNondeterministic()
@@ -143,16 +150,8 @@ def _searcher(index: ItemIndex, offset: int):
 
 def _leaks(benchmark: DataFrame, text: str, item: str, item_text: str) -> tuple[Column, list]:
     """Column of the leaks in ``text``, and the item ids that its item numbers stand for."""
-    blocks, ids = [], []
-    block: list[str | None] = []
-    for row in benchmark.select(item, item_text).toLocalIterator():
-        ids.append(row[0])
-        block.append(row[1])
-        if len(block) == BLOCK_ITEMS:
-            blocks.append((ItemIndex.build(block), len(ids) - len(block)))
-            block = []
-    blocks.append((ItemIndex.build(block), len(ids) - len(block)))
-    return F.concat(*[_searcher(index, offset)(F.col(text)) for index, offset in blocks]), ids
+    rows = list(benchmark.select(item, item_text).toLocalIterator())
+    return _searcher(ItemIndex.build([row[1] for row in rows]))(F.col(text)), [row[0] for row in rows]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text",

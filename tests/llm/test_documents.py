@@ -115,6 +115,27 @@ def test_benchmark_items_are_found_and_clean_documents_kept(spark):
     assert decontaminate.drop_leaking(documents(spark, rows), benchmark.limit(0)).count() == len(rows)
 
 
+def test_edited_copies_of_repeated_items_are_found():
+    item = made_up(55, 60)
+    edited = item.split()
+    edited[27] = "changed"
+    text = f"{made_up(80, 61)} {' '.join(edited)} {made_up(80, 62)}"
+    found = decontaminate.ItemIndex.build([item, made_up(40, 63), item]).search(text)
+    assert [i for i, *_ in found] == [0, 2]
+    assert all(similarity == pytest.approx(46 / 56) and first == 80 for _, similarity, first, _ in found)
+
+
+def test_leaks_do_not_depend_on_the_size_of_blocks(monkeypatch):
+    shared = made_up(40, 64)
+    items = [f"{shared} {made_up(15, 70 + i)}" for i in range(6)]
+    edited = items[4].split()
+    edited[50] = "changed"
+    text = f"{made_up(50, 65)} {' '.join(edited)} {made_up(50, 66)}"
+    whole = decontaminate.ItemIndex.build(items).search(text)
+    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 2)
+    assert whole and decontaminate.ItemIndex.build(items).search(text) == whole
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, made_up(60, i, 300) + (" bad awful" if i % 4 == 0 else "")) for i in range(10, 210)]
     docs = documents(spark, rows + ODD)
