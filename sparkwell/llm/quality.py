@@ -4,7 +4,8 @@ Every text gets a few counts. For each measure, mergeable quantile sketches per
 language and source give the spread of ordinary documents, and a document that
 lies far outside its own group's spread is rejected. Sketches of small groups are
 merged into their language's sketch, and those of small languages into the
-corpus's, so that few documents never set a threshold alone. Two fixed rules stay:
+corpus's, so that few documents never set a threshold alone. Nor does a source full of
+junk: its limits end where those of its language do, in which all sources weigh the same. Two fixed rules stay:
 fewer than 50 words, or more than half of the words inside repeated three-word runs.
 
 Everything is built from DataFrame functions; no Python runs on the executors.
@@ -28,6 +29,10 @@ MEASURES = {
     "repeated_line_share": 0.5,
     "letters_per_word": 3.0,
 }
+#: Ordinary values of these differ so much between languages that one says nothing about another.
+OF_LANGUAGE = {"letters_per_word"}
+#: Ranks at which a source's sketch is read to weigh it like the others.
+RANKS = [(i + 0.5) / 50 for i in range(50)]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -129,7 +134,9 @@ def upper_limits(counted: DataFrame, min_docs: int = 200, spread: float = 6.0) -
     The limit is the upper quartile plus ``spread`` times the distance between the
     quartiles, and at least the measure's own least distance. Quartiles come from the
     sketch of the group, of its language where the group has fewer than ``min_docs``
-    documents, or of the corpus where the language has fewer. Columns ``_lang`` and
+    documents, or of the corpus where the language has fewer. No limit exceeds the one that
+    follows in the same way from all sources of the language at equal weight, or, where the
+    language has a single source, from all groups of the corpus at equal weight. Columns ``_lang`` and
     ``_source`` hold the keys, null for documents without one.
     """
     sketches = counted.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(
@@ -139,6 +146,22 @@ def upper_limits(counted: DataFrame, min_docs: int = 200, spread: float = 6.0) -
         F.sum("_docs").alias("_lang_docs"),
         *[F.kll_merge_agg_double(m).alias(f"_lang_{m}") for m in MEASURES])
     overall = sketches.agg(*[F.kll_merge_agg_double(m).alias(f"_all_{m}") for m in MEASURES])
+    points = sketches.select("_lang", F.inline(F.arrays_zip(*[
+        F.when(F.kll_sketch_get_n_double(m) > 0, F.kll_sketch_get_quantile_double(
+            m, F.array(*[F.lit(r) for r in RANKS]))).alias(m) for m in MEASURES])))
+
+    def bounds(name: str) -> list[Column]:
+        """The limit of each measure over the points; null if they come from a single group."""
+        found = []
+        for m, least in MEASURES.items():
+            q1, q3 = (F.percentile_approx(m, q, 10_000) for q in (0.25, 0.75))
+            found.append(F.when(F.count(m) > len(RANKS), q3 + F.greatest(F.lit(least), (q3 - q1) * spread))
+                         .alias(f"_{name}_{m}"))
+        return found
+
+    by_lang = by_lang.join(points.groupBy(F.col("_lang").alias("_in")).agg(*bounds("bound")),
+                           F.col("_of").eqNullSafe(F.col("_in")), "left")
+    overall = overall.join(F.broadcast(points.agg(*bounds("outer"))))  # one row each
     rows = (sketches.join(by_lang, F.col("_lang").eqNullSafe(F.col("_of")))
             .join(F.broadcast(overall)))  # one row
     limits = []
@@ -148,7 +171,11 @@ def upper_limits(counted: DataFrame, min_docs: int = 200, spread: float = 6.0) -
                   .otherwise(F.col(f"_all_{m}")))
         q1, q3 = (F.when(F.kll_sketch_get_n_double(chosen) > 0,
                          F.kll_sketch_get_quantile_double(chosen, F.lit(q))) for q in (0.25, 0.75))
-        limits.append((q3 + F.greatest(F.lit(least), (q3 - q1) * spread)).alias(f"_max_{m}"))
+        own = q3 + F.greatest(F.lit(least), (q3 - q1) * spread)
+        bound = F.col(f"_bound_{m}")
+        if m not in OF_LANGUAGE:
+            bound = F.coalesce(bound, F.col(f"_outer_{m}"))
+        limits.append(F.when(own.isNotNull(), F.least(own, bound)).alias(f"_max_{m}"))
     return rows.select("_lang", "_source", *limits)
 
 

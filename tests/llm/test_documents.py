@@ -58,6 +58,16 @@ def test_quality_limits_follow_the_group(spark):
     assert quality.keep_good(documents(spark, [])).count() == 0
 
 
+def test_a_source_full_of_junk_does_not_set_its_own_limit(spark):
+    # Made-up counts: a third of the large source's documents have 0.3 to 3 symbols a word.
+    rows = [("en", f"s{k}", 0.01 * (i % 5)) for k in range(3) for i in range(250)]
+    rows += [("en", "hot", 0.3 + 2.7 * (i % 100) / 100 if i % 3 == 0 else 0.01) for i in range(3000)]
+    counted = spark.createDataFrame(rows, "lang string, source string, symbols_per_word double")
+    counted = counted.withColumns({m: F.lit(0.1) for m in quality.MEASURES if m != "symbols_per_word"})
+    limits = {r._source: r._max_symbols_per_word for r in quality.upper_limits(counted).collect()}
+    assert len(limits) == 4 and all(0.25 <= limit < 0.35 for limit in limits.values())
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
