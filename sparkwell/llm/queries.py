@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwell.llm import (conversations, decontaminate, language, licenses, main_text, mixing, near_duplicates,
-                           quality, sharding, url_rules)
+from sparkwell.llm import (centroids, conversations, decontaminate, language, licenses, main_text, mixing, near_duplicates,
+                           quality, sharding, toxicity, url_rules)
 from sparkwell.sources.tables import table_path
 
 #: Share of the training tokens per domain.
@@ -21,6 +21,8 @@ URL_RULES = [
 ]
 OLD_SHARDS = 6
 SHARDS = 8
+#: Documents with at least this score count as toxic.
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +36,11 @@ def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
 
 
+def held_out(key: str) -> Column:
+    """Whether a row is kept from training, by a hash of its id: a quarter of the rows."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of six hashed shards spread over eight of equal bytes."""
     rows = _table(spark, data_dir, "documents").select(
@@ -78,8 +85,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A hash of the id holds the other quarter out, to measure accuracy on unseen texts.
     """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out("doc_id").alias("held_out"))
     dictionaries = language.learn(docs.where("not held_out"))
     return (language.identify(docs.drop("lang"), dictionaries)
             .select("doc_id", "held_out", "lang_pred", "score", "confident"))
@@ -100,3 +106,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation that is not the beginning of a longer one, as training text."""
     return conversations.render(_table(spark, data_dir, "conversations"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, with the spread of each."""
+    return centroids.cluster(_table(spark, data_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", held_out("doc_id").alias("held_out"))
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.learn(docs, docs.where("not held_out").join(labels, "doc_id"))
+    return toxicity.judge(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
