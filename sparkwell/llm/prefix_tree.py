@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from sparkwell.session import scratch_dir
 
 FREE = -1
-#: Places tried for the children of a node before they go to the end of the arrays.
-TRIES = 50
 
 PARTS = """key string, parent_key string, first_id bigint, conv_id bigint, depth bigint, parent_conv_id bigint,
     n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint, ends string"""
@@ -41,6 +39,16 @@ def _step(slots: np.ndarray, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return slots[new], turns[new]
 
 
+def _dense(turns: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Number turns by depth and then by conversation, so that siblings have close numbers and pack tightly."""
+    depth = np.arange(len(turns)) - np.repeat(starts, lengths)
+    order = np.argsort(depth, kind="stable")
+    _, first, number = np.unique(turns[order], return_index=True, return_inverse=True)
+    dense = np.empty(len(turns), np.int64)
+    dense[order] = np.argsort(np.argsort(first))[number]
+    return dense
+
+
 def pack(turns: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``base`` and ``check`` of the trie over sorted conversations.
 
@@ -65,16 +73,14 @@ def pack(turns: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np
         counts = np.diff(begin, append=len(parents))
         for at, count in zip(begin[counts > 1], counts[counts > 1]):
             children = labels[at:at + count]
-            least = children.min()
-            for place in np.flatnonzero(check == FREE)[:TRIES]:
-                grow(place - least + children.max() + 1)
-                if (check[place - least + children] == FREE).all():
-                    break
-            else:
-                place = len(check)
-                grow(place - least + children.max() + 1)
-            base[parents[at]] = place - least
-            check[place - least + children] = parents[at]
+            offsets = children - children.min()
+            # Behind the last slot in use all children fit, so the search always ends.
+            grow(int(np.flatnonzero(check != FREE)[-1]) + int(offsets.max()) + 2)
+            places = np.flatnonzero(check[:len(check) - offsets.max()] == FREE)
+            for offset in offsets:
+                places = places[check[places + offset] == FREE]
+            base[parents[at]] = places[0] - children.min()
+            check[places[0] + offsets] = parents[at]
         # Only children fit anywhere: they take the first free slots.
         single = begin[counts == 1]
         missing = len(single) - np.count_nonzero(check == FREE)
@@ -109,7 +115,7 @@ def shard_nodes(shard: pa.RecordBatch, before: int, after: int) -> pa.RecordBatc
     lists = shard.column("keys")
     lengths = lists.value_lengths().to_numpy().astype(np.int64)
     starts = np.cumsum(lengths) - lengths
-    turns = lists.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
+    turns = _dense(lists.flatten().dictionary_encode().indices.to_numpy(), starts, lengths)
     sizes = shard.column("chars").flatten().to_numpy()
     base, check = pack(turns, starts, lengths)
 
