@@ -102,7 +102,7 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self.model = model.tolist()
-        self.cached = lru_cache(maxsize=200_000)(self.decode)
+        self.cached = lru_cache(maxsize=50_000)(self.decode)
 
     def decode(self, stretch: str, spaced: bool) -> str:
         """The likeliest reading of ``stretch``; ``spaced`` tells that marks only separate its letters."""
