@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkwell.functions.text import strip_text
+
 # Reasons a feed line is not a usable post, in the order they are checked.
 FEED_DROP_REASONS = ("empty", "not_json", "not_object", "no_text", "text_not_string")
 
@@ -57,6 +59,7 @@ def post_stages(df: DataFrame, body: str = "_body", v: str = "_v") -> DataFrame:
     members = df.select(
         "*",
         F.try_variant_get(F.col(v), "$[1]", "string").alias("_mark"),
+        _member(F.col(v), "$[2]").isNotNull().alias("_more"),
         _vtype(_member(F.col(v), "$[0]")).alias("_kind"),
         _member(F.col(v), "$[0].text").alias("_text_v"),
         _member(F.col(v), "$[0].id").alias("_id_v"),
@@ -72,8 +75,8 @@ def post_stages(df: DataFrame, body: str = "_body", v: str = "_v") -> DataFrame:
         _vtype(_member(F.col("_user_v"), "$.handle")).alias("_handle_k"))
     kind = F.col("_kind")
     is_object = kind.startswith("OBJECT<")
-    parsed = F.coalesce(F.col("_mark") == _END_MARK, F.lit(False))
-    reason = (F.when(F.regexp_replace(F.col(body), r"^\s+|\s+\z", "") == "", F.lit("empty"))
+    parsed = F.coalesce((F.col("_mark") == _END_MARK) & ~F.col("_more"), F.lit(False))
+    reason = (F.when(strip_text(body) == "", F.lit("empty"))
               .when(~parsed, F.lit("not_json"))
               .when(~is_object, F.lit("not_object"))
               .when(F.col("_text_v").isNull() | (F.col("_text_k") == "VOID"), F.lit("no_text"))

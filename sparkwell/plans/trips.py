@@ -8,14 +8,17 @@ activity and busy days, totals per base, day and month, and rankings.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwell.functions.text import strip_text
 from sparkwell.operators.latest import latest_per_key, upsert
 from sparkwell.operators.records import first_line_per_group, split_fields
 from sparkwell.operators.summaries import top_k
 from sparkwell.session import job_dir
-from sparkwell.sources.sinks import published_versions, read_latest, write_table
+from sparkwell.sources.sinks import (published_versions, read_latest, read_partitions, replace_partitions,
+                                     stored_partitions, write_table)
 from sparkwell.sources.tables import read_table
 
 HEADER = "base,day,vehicles,trips"
@@ -29,8 +32,7 @@ _DIGITS = r"^[0-9]+\z"
 
 def _clean_field(f: Column) -> Column:
     """Trim white space, then one pair of enclosing double quotes."""
-    trimmed = F.regexp_replace(f, r"^\s+|\s+\z", "")
-    return F.regexp_replace(trimmed, r'(?s)^"(.*)"\z', "$1")
+    return F.regexp_replace(strip_text(f), r'(?s)^"(.*)"\z', "$1")
 
 
 def normalise_base(value: str) -> str:
@@ -87,26 +89,40 @@ def parse_reports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 RECORD_KEYS = ["base", "day"]
 RECORD_ORDER = ["landed_at", "line_id"]
 RECORD_VALUES = ["vehicles", "trips"]
+RECORD_COLUMNS = ["base", "day", "vehicles", "trips", "landed_at", "line_id"]
 
 
 def current_records(valid: DataFrame) -> DataFrame:
     """One current record per (base, day): latest ``landed_at`` wins, then the
     largest ``line_id``."""
     out = latest_per_key(valid, RECORD_KEYS, RECORD_ORDER, RECORD_VALUES)
-    return out.select("base", "day", "vehicles", "trips", "landed_at", "line_id")
+    return out.select(*RECORD_COLUMNS)
 
 
 def merge_into_base_days(valid: DataFrame, table: str) -> DataFrame:
     """Upsert parsed records into the base-day table stored at ``table``.
 
-    The merge reads the published version, combines it with the new records
-    and publishes a new version; merging the same lines again, in another
-    order or after a stopped run changes nothing.
+    The table is stored by month. A merge reads and replaces only the months that the new
+    records fall into; files of other months stay as they are. Merging the same lines again,
+    in another order or after a stopped run changes nothing.
     """
     spark = valid.sparkSession
-    current = read_latest(spark, table) if published_versions(spark, table) else None
-    merged = upsert(current, valid, RECORD_KEYS, RECORD_ORDER, RECORD_VALUES)
-    write_table(merged.select("base", "day", "vehicles", "trips", "landed_at", "line_id"), table)
+    month = F.date_format("day", "yyyy-MM")
+    incoming = valid.select(*RECORD_COLUMNS)
+    if published_versions(spark, table) and not stored_partitions(spark, table):
+        # A table from before storage by month moves into it with its first merge.
+        incoming = incoming.unionByName(read_latest(spark, table).select(*RECORD_COLUMNS))
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = sorted(f"month={row[0]}" for row in incoming.select(month).distinct().collect())
+        if months:
+            current = read_partitions(spark, table, months)
+            merged = upsert(current, incoming, RECORD_KEYS, RECORD_ORDER, RECORD_VALUES)
+            replace_partitions(merged.select(*RECORD_COLUMNS, month.alias("month")), table, "month")
+        elif not stored_partitions(spark, table):
+            write_table(incoming, table)
+    finally:
+        incoming.unpersist()
     return read_latest(spark, table)
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwell.plans import feed
+from sparkwell.sources.tables import SCHEMAS
 from tests.oracle import assert_same, duck
 
 ORACLE_CASES = [
@@ -114,3 +115,12 @@ def test_files_are_numbered_across_days(spark):
     assert [(r.batch_id, r.file_name, r.n_lines) for r in got] == [
         (0, "d", 1), (1, "e", 1), (2, "b", 1), (3, "a", 2), (4, "c", 1), (5, "f", 1)]
     assert feed.number_batches(lines.limit(0)).count() == 0
+
+
+def test_second_value_on_a_line_is_not_json(spark):
+    # Made-up lines; the second and third end like the parser's own closing mark.
+    values = ['{"text":"a"} ', '{"text":"a"},"end of line"', '{"text":"a"},"end of line","x"', '{"text":"a"},null', "  "]
+    lines = spark.createDataFrame([(i, "f", i, None, v) for i, v in enumerate(values)], SCHEMAS["feed_lines"])
+    posts, dropped = feed.parse_feed(lines)
+    assert [r.line_id for r in posts.collect()] == [0]
+    assert {r.line_id: r.reason for r in dropped.collect()} == {1: "not_json", 2: "not_json", 3: "not_json", 4: "empty"}

@@ -1,6 +1,10 @@
+import datetime as dt
+import os
+
 import pytest
 
 from sparkwell.plans import trips
+from sparkwell.sources.sinks import write_table
 from tests.oracle import assert_same, duck
 
 ORACLE_CASES = [
@@ -51,3 +55,41 @@ def test_merge_order_and_repeats_do_not_matter(spark, sf_mid, scratch_dir):
     trips.merge_into_base_days(early, table)
     merged = trips.merge_into_base_days(late, table)
     assert sorted(merged.collect()) == sorted(trips.current_records(valid).collect())
+
+
+def stored_files(folder):
+    return {os.path.join(root, name): os.stat(os.path.join(root, name)).st_mtime_ns
+            for root, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+
+
+def test_merge_replaces_only_the_months_it_touches(spark, scratch_dir):
+    def records(*rows):
+        lines = [(i, dt.datetime(2031, 5, landed), f"{base},{day},1,{trips}") for i, landed, base, day, trips in rows]
+        return trips.parse_reports(spark.createDataFrame(lines, "line_id long, landed_at timestamp, line string"))[0]
+
+    def stored(df):
+        return sorted((r.base, str(r.day), r.trips) for r in df.collect())
+
+    table = f"{scratch_dir}/base_days"
+    trips.merge_into_base_days(
+        records((1, 1, "B000001", "2031-01-01", 5), (2, 1, "B000001", "2031-02-01", 6), (3, 1, "B000002", "2031-02-28", 7)), table)
+    before = stored_files(table)
+    january = {path for path in before if "month=2031-01" in path}
+    for day in range(2, 6):
+        merged = trips.merge_into_base_days(records((10 + day, day, "B000001", "2031-02-01", 60 + day)), table)
+    assert stored(merged) == [("B000001", "2031-01-01", 5), ("B000001", "2031-02-01", 65), ("B000002", "2031-02-28", 7)]
+    after = stored_files(table)
+    assert {path: after[path] for path in january} == {path: before[path] for path in january}
+    assert {path for path in after if "month=2031-01" in path} == january
+    assert len({os.path.dirname(path) for path in after if "month=2031-02" in path}) == 2
+    # A late line that lost, and no line at all, leave the table as it is.
+    assert stored(trips.merge_into_base_days(records((1, 1, "B000001", "2031-02-01", 1)), table)) == stored(merged)
+    assert stored(trips.merge_into_base_days(records((1, 1, "B1", "2031-02-01", 1)), table)) == stored(merged)
+
+
+def test_merge_keeps_a_table_stored_as_one_version(spark, scratch_dir):
+    lines = [(1, dt.datetime(2031, 5, 1), "B000001,2031-01-01,1,5"), (2, dt.datetime(2031, 5, 1), " B000001 ,2031-02-01,1,6")]
+    valid, _ = trips.parse_reports(spark.createDataFrame(lines, "line_id long, landed_at timestamp, line string"))
+    write_table(valid.where("line_id = 1").select(*trips.RECORD_COLUMNS), scratch_dir)
+    merged = trips.merge_into_base_days(valid.where("line_id = 2"), scratch_dir)
+    assert sorted(r.trips for r in merged.collect()) == [5, 6]
