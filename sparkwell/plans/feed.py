@@ -8,14 +8,16 @@ extraction and tracking expressions as the batch queries here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwell.functions.clock import format_clock
-from sparkwell.functions.posts import parse_variant, post_stages, strip_cr
+from sparkwell.functions.posts import FEED_DROP_REASONS, parse_variant, post_stages, strip_cr
 from sparkwell.functions.text import contains_word
 from sparkwell.operators.records import top_n_per_group
 from sparkwell.operators.summaries import top_k
+from sparkwell.session import job_dir
+from sparkwell.sources.sinks import read_latest, write_table
 from sparkwell.sources.tables import read_table
 
 DEFAULT_TERM = "lumora"
@@ -57,23 +59,26 @@ def track_keyword(posts: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
     return posts.where(contains_word(F.col("text"), term))
 
 
-def number_batches(lines: DataFrame) -> DataFrame:
-    """One row per landed file with its 0-based batch id in arrival order.
+def number_files(files: DataFrame) -> DataFrame:
+    """``files`` (file_name, landed_at, ...) with a 0-based ``batch_id`` in arrival order.
 
     Files are ranked within their landing day, and the number of files of all
     earlier days is added, so only one row per day reaches a single task.
     """
-    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"),
-                                           F.count(F.lit(1)).alias("n_lines"))
     # Files without a landing time come first, as they do when sorted by it.
-    files = files.withColumn("day", F.coalesce(F.to_date("landed_at"), F.lit("0001-01-01").cast("date")))
+    dated = files.withColumn("day", F.coalesce(F.to_date("landed_at"), F.lit("0001-01-01").cast("date")))
     earlier = F.sum("n_files").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
-    days = (files.groupBy("day").agg(F.count(F.lit(1)).alias("n_files"))
+    days = (dated.groupBy("day").agg(F.count(F.lit(1)).alias("n_files"))
             .select("day", F.coalesce(earlier, F.lit(0)).alias("n_earlier")))
     rank = F.row_number().over(Window.partitionBy("day").orderBy("landed_at", "file_name"))
-    return (files.withColumn("rank", rank).join(days, "day")
-            .select((F.col("n_earlier") + F.col("rank") - 1).cast("bigint").alias("batch_id"),
-                    "file_name", "landed_at", "n_lines"))
+    return (dated.withColumn("rank", rank).join(days, "day")
+            .select((F.col("n_earlier") + F.col("rank") - 1).cast("bigint").alias("batch_id"), *files.columns))
+
+
+def number_batches(lines: DataFrame) -> DataFrame:
+    """One row per landed file with its 0-based batch id in arrival order."""
+    return number_files(lines.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n_lines")))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +89,25 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_feed(_lines(spark, data_dir))[0]
 
 
+def store_posts(lines: DataFrame, path: str) -> DataFrame:
+    """Store the posts of feed lines, and how many lines were dropped for each reason.
+
+    The lines are read once: the drops are counted while the posts are written, then stored
+    as the table ``<path>/drops``. Returns the stored posts.
+    """
+    spark = lines.sparkSession
+    drops = Observation()
+    tagged = tag_feed_lines(lines).observe(
+        drops, *[F.count_if(F.col("reason") == reason).alias(reason) for reason in FEED_DROP_REASONS])
+    write_table(tagged.where(F.col("reason").isNull()).select(*POST_COLUMNS), f"{path}/posts")
+    counts = [(reason, n) for reason, n in drops.get.items() if n]
+    write_table(spark.createDataFrame(counts, "reason string, n bigint").coalesce(1), f"{path}/drops")
+    return read_latest(spark, f"{path}/posts")
+
+
 def feed_parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _posts(spark, data_dir)
+    """Store the posts of the feed and the drop counts of the same pass; return the posts."""
+    return store_posts(_lines(spark, data_dir), job_dir(spark, "feed", data_dir))
 
 
 def feed_line_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,39 +14,31 @@ folders instead of adding copies.
 
 from __future__ import annotations
 
+import json
+import threading
+import time
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from sparkwell.functions.clock import format_clock
-from sparkwell.models.sentiment import SentimentModel
 from sparkwell.functions.posts import FEED_DROP_REASONS
 from sparkwell.functions.text import contains_word
+from sparkwell.models.sentiment import SentimentModel
 from sparkwell.plans.corpus import classify, scoring_tokens
-from sparkwell.plans.feed import DEFAULT_TERM, parse_feed, tag_feed_lines, track_keyword
-from sparkwell.sources.sinks import path_exists, write_json_snapshot
+from sparkwell.plans.feed import DEFAULT_TERM, number_files, parse_feed, tag_feed_lines, track_keyword
+from sparkwell.sources.sinks import path_exists, write_json_entry, write_json_snapshot
 from sparkwell.sources.tables import SCHEMAS
 
 COUNTS_TYPE = ArrayType(StructType([StructField("label", StringType()),
                                     StructField("n", LongType())]))
 
-
-DROPS_TYPE = ArrayType(StructType([StructField("reason", StringType()),
-                                   StructField("n", LongType())]))
-
-
-def _history_schema() -> StructType:
-    return StructType([
-        StructField("batch_id", LongType()), StructField("file_name", StringType()),
-        StructField("landed_at", TimestampType()), StructField("processed_at", TimestampType()),
-        StructField("counts", COUNTS_TYPE)])
-
-
-HISTORY_SCHEMA = _history_schema()
+# A recorded micro-batch; times are microseconds since 1970.
+ENTRY_SCHEMA = """started_at bigint, recorded_at bigint, files array<struct<landed_at: bigint, file_name: string>>,
+    counts array<struct<label: string, n: bigint>>, dropped array<struct<reason: string, n: bigint>>"""
 
 
 def read_post_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -112,49 +104,42 @@ def score_lines(model: SentimentModel, lines: DataFrame, term: str = DEFAULT_TER
     return scored.withColumn("predicted", F.when(F.col("tracked"), model.predicted(tokens)))
 
 
+def _first_tracked(scored: DataFrame, cap: int) -> DataFrame:
+    """Un-track all but the ``cap`` earliest tracked posts of a micro-batch."""
+    place = F.struct("line_no", "line_id")
+    last = cap_batch(scored.where("tracked"), cap).agg(F.max(place).alias("last")).first().last
+    end = last and F.struct(F.lit(last.line_no).cast("int").alias("line_no"), F.lit(last.line_id).cast("bigint").alias("line_id"))
+    within = place <= end if last else F.lit(False)
+    return scored.withColumn("tracked", F.col("tracked") & within)
+
+
 def sentiment_batch_handler(model: SentimentModel, out_dir: str, cap: int | None = None):
     """The per-micro-batch work of the sentiment job, over scored lines.
 
-    Writes ``classified/batch_id=N`` (line_id, post_id, created_at,
-    predicted) and ``history/batch_id=N``: one entry per batch, also when
-    nothing was tracked, holding the label counts and the malformed-line
-    counts per reason. The batch is cached once; the write and a single
-    global aggregate read the cache, and only the counts and the batch's file
-    name and landing time reach the driver.
+    Writes ``classified/batch_id=N`` (line_id, post_id, created_at, predicted) and one entry
+    ``history/batch_id=N``, also when nothing was tracked: the files read, the label counts
+    and the dropped lines per reason. The lines are read once: everything in the entry is
+    observed while the classified posts are written. A ``cap`` needs a pass before that.
     """
     labels = model.labels
+    files = F.collect_set(F.struct(F.unix_micros("landed_at").alias("landed_at"), "file_name"))
+    measures = [F.to_json(files).alias("files"),
+                *[F.count_if(F.col("tracked") & (F.col("predicted") == c)).alias(f"label:{c}") for c in labels],
+                *[F.count_if(F.col("reason") == r).alias(f"drop:{r}") for r in FEED_DROP_REASONS]]
 
     def handle(scored: DataFrame, batch_id: int) -> None:
-        spark = scored.sparkSession
-        scored = scored.persist()
-        try:
-            tracked = scored.where(F.col("tracked"))
-            if cap is not None:
-                tracked = cap_batch(tracked, cap)
-            classified = tracked.select("line_id", "post_id", "created_at", "predicted")
-            _write_batch(classified, f"{out_dir}/classified/batch_id={batch_id}")
-            label_counts = None
-            if cap is not None:
-                # Capped batches count only the posts that were kept.
-                label_counts = tracked.agg(
-                    *[F.count_if(F.col("predicted") == c).alias(c) for c in labels]).first()
-            summary = scored.agg(
-                *[F.count_if(F.col("tracked") & (F.col("predicted") == c)).alias(f"label:{c}")
-                  for c in labels],
-                *[F.count_if(F.col("reason") == r).alias(f"drop:{r}") for r in FEED_DROP_REASONS],
-                F.min("file_name").alias("f"), F.min("landed_at").alias("t")).first()
-        finally:
-            scored.unpersist()
-        if label_counts is not None:
-            counts = [(c, label_counts[c]) for c in labels if label_counts[c]]
-        else:
-            counts = [(c, summary[f"label:{c}"]) for c in labels if summary[f"label:{c}"]]
-        drops = [(r, summary[f"drop:{r}"]) for r in FEED_DROP_REASONS if summary[f"drop:{r}"]]
-        entry = spark.createDataFrame(
-            [(int(batch_id), summary.f, summary.t, None, counts, drops)],
-            _history_schema().add("dropped", DROPS_TYPE)
-        ).withColumn("processed_at", F.current_timestamp()).drop("batch_id")
-        _write_batch(entry.coalesce(1), f"{out_dir}/history/batch_id={batch_id}")
+        started = time.time_ns() // 1000
+        if cap is not None:
+            scored = _first_tracked(scored, cap)
+        seen = Observation()
+        tracked = scored.observe(seen, *measures).where("tracked")
+        _write_batch(tracked.select("line_id", "post_id", "created_at", "predicted"),
+                     f"{out_dir}/classified/batch_id={batch_id}")
+        found = seen.get
+        write_json_entry(scored.sparkSession, f"{out_dir}/history/batch_id={batch_id}/entry.json", {
+            "started_at": started, "recorded_at": time.time_ns() // 1000, "files": json.loads(found["files"]),
+            "counts": [{"label": c, "n": found[f"label:{c}"]} for c in labels if found[f"label:{c}"]],
+            "dropped": [{"reason": r, "n": found[f"drop:{r}"]} for r in FEED_DROP_REASONS if found[f"drop:{r}"]]})
     return handle
 
 
@@ -181,29 +166,111 @@ def run_sentiment_stream(spark: SparkSession, model: SentimentModel, landing_dir
     return read_history(spark, out_dir)
 
 
-def run_timed_sentiment_stream(spark: SparkSession, model: SentimentModel, landing_dir: str,
-                               out_dir: str, checkpoint: str, seconds: int = 5,
-                               term: str = DEFAULT_TERM) -> DataFrame:
-    """The sentiment job on fixed processing-time intervals: each interval
-    takes every delivery that landed since the last one. Stops once all landed
-    input is processed and returns the history, one
-    entry per interval that ran."""
-    query = start_sentiment_stream(spark, model, landing_dir, out_dir, checkpoint, term,
-                                   processing_time=f"{seconds} seconds", files_per_batch=None)
+def start_timed_sentiment_stream(spark: SparkSession, model: SentimentModel, landing_dir: str,
+                                 out_dir: str, checkpoint: str, seconds: int = 5,
+                                 term: str = DEFAULT_TERM) -> StreamingQuery:
+    """The sentiment job on fixed intervals of running time, for deliveries that keep landing.
+
+    Intervals begin at full multiples of ``seconds``, and each takes every delivery that
+    landed since the last one. The query runs until it is stopped, see
+    :func:`finish_landed`, and a new one with the same checkpoint goes on where it ended.
+    """
+    return start_sentiment_stream(spark, model, landing_dir, out_dir, checkpoint, term,
+                                  processing_time=f"{seconds} seconds", files_per_batch=None)
+
+
+def process_landed(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait until a running query has processed everything that has landed.
+
+    On fixed intervals this takes until an interval finds nothing new.
+    If ``timeout_s`` passes first, the query is stopped and ``TimeoutError`` is raised; its
+    checkpoint keeps the progress made.
+    """
+    expired = threading.Event()
+
+    def stop() -> None:
+        expired.set()
+        query.stop()
+
+    limit = threading.Timer(timeout_s, stop) if timeout_s is not None else None
+    if limit is not None:
+        limit.start()
     try:
         query.processAllAvailable()
+    except Exception:
+        if not expired.is_set():
+            raise
+    finally:
+        if limit is not None:
+            limit.cancel()
+    if expired.is_set():
+        raise TimeoutError(f"the stream still had input after {timeout_s} s")
+
+
+def finish_landed(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Process everything that has landed, then stop the query."""
+    try:
+        process_landed(query, timeout_s)
     finally:
         if query.isActive:
             query.stop()
-    return read_history(spark, out_dir)
 
 
-def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
+def _history_entries(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The recorded micro-batches; none before the first one has ended."""
     if not path_exists(spark, f"{out_dir}/history"):
-        return spark.createDataFrame([], HISTORY_SCHEMA)
-    hist = spark.read.parquet(f"{out_dir}/history")
-    return hist.select(F.col("batch_id").cast("bigint").alias("batch_id"), "file_name",
-                       "landed_at", "processed_at", "counts")
+        return spark.createDataFrame([], f"batch_id bigint, {ENTRY_SCHEMA}")
+    entries = spark.read.schema(ENTRY_SCHEMA).json(f"{out_dir}/history")
+    return entries.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
+
+def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per micro-batch: its (first) file, when it was recorded, and its label counts."""
+    first = F.array_min("files")
+    return _history_entries(spark, out_dir).select(
+        "batch_id", first["file_name"].alias("file_name"), F.timestamp_micros(first["landed_at"]).alias("landed_at"),
+        F.timestamp_micros("recorded_at").alias("processed_at"), "counts")
+
+
+def read_interval_history(spark: SparkSession, out_dir: str, seconds: int = 5) -> DataFrame:
+    """One row per interval of ``seconds`` in which deliveries were processed.
+
+    Returns ``interval_start``, the processed deliveries' numbers in arrival order
+    (``batch_ids``) and the label ``counts``. A job that was stopped and started again within
+    an interval has one row for it.
+    """
+    start = F.timestamp_seconds(F.floor(F.col("started_at") / (seconds * 1_000_000)) * seconds)
+    entries = _history_entries(spark, out_dir).withColumn("interval_start", start)
+    files = entries.select("interval_start", F.inline("files")).select(
+        "interval_start", "file_name", F.timestamp_micros("landed_at").alias("landed_at"))
+    deliveries = number_files(files).groupBy("interval_start").agg(
+        F.sort_array(F.collect_list("batch_id")).alias("batch_ids"))
+    counts = (entries.select("interval_start", F.inline("counts")).groupBy("interval_start", "label")
+              .agg(F.sum("n").alias("n")).groupBy("interval_start")
+              .agg(F.sort_array(F.collect_list(F.struct("label", "n"))).alias("counts")))
+    return deliveries.join(counts, "interval_start", "left").select(
+        "interval_start", "batch_ids", F.coalesce("counts", F.array().cast(COUNTS_TYPE)).alias("counts"))
+
+
+def label_drift(history: DataFrame, corpus_counts: DataFrame) -> DataFrame:
+    """How far the label shares of every micro-batch are from those of the training corpus.
+
+    ``corpus_counts`` has one row per label (label, n). Returns a row for each label and each
+    batch with tracked posts; a label that a batch lacks has ``n`` 0.
+    """
+    # The model's labels, two at most, reach the driver.
+    corpus = {row.label: row.n for row in corpus_counts.collect()}
+    total = sum(corpus.values())
+    labels = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(n / total).alias("corpus_share"))
+                       for label, n in sorted(corpus.items())]) if corpus else F.lit(None).cast(
+                           "array<struct<label: string, corpus_share: double>>")
+    tracked = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, c: total + c["n"])
+    rows = (history.withColumn("tracked", tracked).where("tracked > 0")
+            .select("batch_id", "landed_at", "tracked", F.map_from_entries("counts").alias("counts"), F.inline(labels)))
+    n = F.coalesce(F.try_element_at("counts", F.col("label")), F.lit(0).cast("bigint"))
+    share = n / F.col("tracked")
+    return rows.select("batch_id", "landed_at", "label", n.alias("n"), share.alias("batch_share"), "corpus_share",
+                       (share - F.col("corpus_share")).alias("drift"))
 
 
 def read_classified(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -226,26 +293,39 @@ def snapshot_history(history: DataFrame, prefix: str, at: float | None = None) -
 
 # ----------------------------------------------------------- stateful streams
 
-@contextmanager
-def _state_partitions(spark: SparkSession, n: int | None):
-    """Start a stateful query with ``n`` state partitions.
-
-    A streaming query fixes its state partition count from
-    ``spark.sql.shuffle.partitions`` when it first starts (the checkpoint
-    keeps it afterwards). Aggregations whose key count is bounded by the
-    labels or the hours covered, not by post volume, pass a small ``n``: each
-    state partition commits a store version every micro-batch.
+# State kept on local disk instead of in memory; a commit uploads only what changed.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _partitions(n: int | None) -> dict[str, str]:
+    """The setting for ``n`` state partitions.
+
+    A streaming query fixes its state partition count when it first starts (the checkpoint
+    keeps it afterwards). Aggregations whose key count is bounded by the labels or the hours
+    covered, not by post volume, pass a small ``n``: each state partition commits a store
+    version every micro-batch.
     """
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    return {} if n is None else {"spark.sql.shuffle.partitions": str(n)}
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]):
+    """Session settings for a stateful query, which copies them when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_running_totals(spark: SparkSession, model: SentimentModel, landing_dir: str,
@@ -263,7 +343,7 @@ def start_running_totals(spark: SparkSession, model: SentimentModel, landing_dir
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{out_dir}/totals")
 
-    with _state_partitions(spark, state_partitions):
+    with _settings(spark, _partitions(state_partitions)):
         return (totals.writeStream.outputMode("complete").foreachBatch(write)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -286,7 +366,7 @@ def start_hourly_counts(spark: SparkSession, model: SentimentModel, landing_dir:
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{out_dir}/hourly")
 
-    with _state_partitions(spark, state_partitions):
+    with _settings(spark, _partitions(state_partitions)):
         return (hourly.writeStream.outputMode("complete").foreachBatch(write)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -298,6 +378,7 @@ def start_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
     earliest and the latest delivery seen. A post is new in a micro-batch when
     both are in that batch (deliveries arrive in order, so the latest is always
     in the current batch); only new posts are written, under the batch id.
+    Post ids are never forgotten, so the state lies on disk and may outgrow memory.
     """
     posts, _ = parse_feed(read_post_stream(spark, landing_dir))
     keyed = posts.where(F.col("post_id").isNotNull())
@@ -311,8 +392,9 @@ def start_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
         new.select("post_id", F.col("first.line_id").alias("line_id")).write.mode(
             "overwrite").parquet(f"{out_dir}/first_deliveries/batch_id={batch_id}")
 
-    return (state.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with _settings(spark, DISK_STATE):
+        return (state.writeStream.outputMode("update").foreachBatch(write)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:

@@ -1,6 +1,7 @@
 """Streaming jobs over small made-up deliveries written by the test."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.ml.feature import StopWordsRemover
@@ -99,3 +100,57 @@ def test_stateful_streams_survive_restart(spark, model, scratch_dir):
     assert firsts == [(1, 0, 0), (2, 2, 0), (3, 1001, 1)]
     hourly = sorted((r.window_start.hour, r.label, r.n) for r in spark.read.parquet(f"{out}/hourly").collect())
     assert hourly == [(8, "1", 3), (9, "0", 1), (23, "0", 1)]
+
+
+def test_intervals_take_what_landed_meanwhile(spark, model, scratch_dir):
+    out, checkpoint, landing = f"{scratch_dir}/out", f"{scratch_dir}/ck", f"{scratch_dir}/landing"
+    deliveries = [FILE0, FILE1, FILE2, FILE0, FILE1]
+    land(spark, scratch_dir, 0, "f0", deliveries[0], T0)
+    for numbers in [(1, 2), (3,)], [(4,)]:
+        query = ss.start_timed_sentiment_stream(spark, model, landing, out, checkpoint, seconds=1, term="acme")
+        ss.process_landed(query, timeout_s=120)
+        for group in numbers:
+            for i in group:
+                land(spark, scratch_dir, i, f"f{i}", deliveries[i], T0 + dt.timedelta(minutes=i))
+            ss.process_landed(query, timeout_s=120)
+        # The second run goes on where the first one was stopped.
+        ss.finish_landed(query, timeout_s=120)
+    rows = ss.read_interval_history(spark, out, seconds=1).orderBy("interval_start").collect()
+    assert len(rows) >= 4
+    assert sum((r.batch_ids for r in rows), []) == [0, 1, 2, 3, 4]
+    per_delivery = [{"0": 1, "1": 2}, {}, {"0": 1}, {"0": 1, "1": 2}, {}]
+    for row in rows:
+        want = {}
+        for i in row.batch_ids:
+            for label, n in per_delivery[i].items():
+                want[label] = want.get(label, 0) + n
+        assert [tuple(c) for c in row.counts] == sorted(want.items())
+        assert row.interval_start.microsecond == 0
+    entries = ss._history_entries(spark, out).collect()
+    assert sum(d.n for e in entries for d in e.dropped if d.reason == "empty") == 2
+
+
+def test_time_limit_stops_the_stream(spark, model, scratch_dir):
+    land(spark, scratch_dir, 0, "f0", FILE0, T0)
+    query = ss.start_timed_sentiment_stream(spark, model, f"{scratch_dir}/landing", f"{scratch_dir}/out",
+                                            f"{scratch_dir}/ck", seconds=3600, term="acme")
+    deadline = time.monotonic() + 60
+    while query.lastProgress is None and time.monotonic() < deadline:
+        time.sleep(0.2)
+    land(spark, scratch_dir, 1, "f1", FILE0, T0)
+    with pytest.raises(TimeoutError):
+        ss.finish_landed(query, timeout_s=2)
+    assert not query.isActive
+    assert ss.read_history(spark, f"{scratch_dir}/out").count() == 1
+
+
+def test_drift_of_a_shifted_feed(spark):
+    history = spark.createDataFrame(
+        [(0, T0, [("0", 1), ("1", 3)]), (1, T0, [("0", 5)]), (2, T0, [])],
+        "batch_id long, landed_at timestamp, counts array<struct<label: string, n: bigint>>")
+    corpus_counts = spark.createDataFrame([("1", 75), ("0", 25)], "label string, n long")
+    drift = {(r.batch_id, r.label): (r.n, r.batch_share, r.corpus_share, r.drift)
+             for r in ss.label_drift(history, corpus_counts).collect()}
+    assert drift == {(0, "0"): (1, 0.25, 0.25, 0.0), (0, "1"): (3, 0.75, 0.75, 0.0),
+                     (1, "0"): (5, 1.0, 0.25, 0.75), (1, "1"): (0, 0.0, 0.75, -0.75)}
+    assert ss.label_drift(history, corpus_counts.limit(0)).count() == 0
