@@ -7,24 +7,36 @@ anonymous or unknown users and items simply find no factor and score NaN.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkwell.session import scratch_dir
+
+#: Session setting for the number of factor blocks, and its default.
+BLOCKS_SETTING, DEFAULT_BLOCKS = "spark.sparkwell.factorBlocks", 16
+
 
 def fit_recommender(ratings: DataFrame, rank: int = 10, max_iter: int = 5,
                     reg_param: float = 0.1, seed: int = 42, user: str = "user_id",
                     item: str = "item_id", rating: str = "rating",
-                    num_blocks: int = 16) -> ALSModel:
+                    num_blocks: int | None = None) -> ALSModel:
     """Explicit-feedback ALS with signed factors and a fixed seed.
 
     Each user's and item's penalty is scaled by its number of ratings
     (Spark's weighted-lambda regularisation). Ids must fit in 32 bits.
-    User and item factors are split into ``num_blocks`` blocks each. The split
-    decides where the random start values fall, so it is a fixed number and not
-    the session's core count: the same ratings give the same factors anywhere.
-    Raise it on clusters with more cores than blocks.
+    User and item factors are split into ``num_blocks`` blocks each, by default the
+    deployment's setting ``spark.sparkwell.factorBlocks`` or 16. The split decides where the
+    random start values fall, so it does not follow the session's core count: with one
+    setting, the same ratings give the same factors. Set it to at least the number of cores.
     """
+    if num_blocks is None:
+        num_blocks = int(ratings.sparkSession.conf.get(BLOCKS_SETTING, str(DEFAULT_BLOCKS)))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
               userCol=user, itemCol=item, ratingCol=rating, implicitPrefs=False,
               nonnegative=False, coldStartStrategy="nan",
@@ -63,26 +75,98 @@ def score_pairs(users: DataFrame, items: DataFrame, pairs: DataFrame,
     return joined.select(*[pairs[c] for c in pairs.columns], score.alias(out))
 
 
-def recommend_top_items(model: ALSModel, k: int = 10, user: str = "user_id",
-                        item: str = "item_id", slack: int | None = None) -> DataFrame:
-    """Top ``k`` items for every user of the fit, ranked by predicted score,
-    ties by item id.
-
-    Spark ML scores users against items block by block and keeps a bounded
-    top list per user, so no user-item pair is ever materialised as a row.
-    Its heap orders by score alone, so ``k + slack`` candidates (``slack``
-    defaults to ``k``) are kept, ordered by score descending and item
-    ascending, and cut to ``k``: the tie-break at the k-th place is exact
-    unless more than ``slack`` further items tie with it.
+def _best_of_block(users: np.ndarray, best: list, items: np.ndarray, ids: np.ndarray, k: int) -> list[list[dict]]:
+    """Merge each user's best list with a block of items; order by score, then by item id."""
+    scores = np.zeros((len(users), len(items)), np.float32)
+    for one in range(items.shape[1]):
+        # In the order and precision of ``dot``, so that scores are equal to the last bit.
+        scores += users[:, one, None] * items[None, :, one]
+    at = max(len(ids) - k, 0)
+    # All items that tie with the block's k-th score stay in.
+    rows, columns = np.nonzero(scores >= np.partition(scores, at, axis=1)[:, at, None])
+    kept = [(row, pick["score"], pick["item"]) for row, picks in enumerate(best) for pick in picks]
+    old_rows, old_scores, old_items = (np.array(values) for values in zip(*kept)) if kept else ([], [], [])
+    values = np.concatenate([scores[rows, columns], old_scores])
+    rows = np.concatenate([rows, old_rows]).astype(np.int64)
+    names = np.concatenate([ids[columns], old_items]).astype(np.int64)
+    order = np.lexsort((names, -values, rows))
+    place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+    picks: list[list[dict]] = [[] for _ in users]
+    for i in order[place < k]:
+        picks[rows[i]].append({"item": int(names[i]), "score": float(values[i])})
+    return picks
+
+
+def top_items(users: DataFrame, items: DataFrame, k: int = 10, user: str = "user_id", item: str = "item_id",
+              block: int = 4096) -> DataFrame:
+    """The ``k`` items with the highest factor dot product for every user, ties by item id.
+
+    ``users`` and ``items`` are factor tables (id, features). Items are tried in blocks by
+    falling length of their vector. No product exceeds the product of the two lengths, so a
+    user is done when the longest remaining item cannot reach the user's k-th score. The
+    result is exact for any number of equal scores, and most items are never scored.
+    """
+    spark = users.sparkSession
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    place = scratch_dir(spark, "top-items")
+    items.select(item, "features", length.alias("length")).orderBy(F.desc("length"), item).write.parquet(f"{place}/items")
+    ordered = spark.read.parquet(f"{place}/items").orderBy(F.desc("length"), item)
+    picks = "array<struct<item: bigint, score: float>>"
+    waiting = users.select(F.col(user).alias("user"), "features", length.alias("length"), F.array().cast(picks).alias("best"))
+    done, number = [], 0
+    while True:
+        # One block of items and the first of the next reach the driver.
+        rows = ordered.offset(number * block).limit(block + 1).collect()
+        if not rows:
+            break
+        vectors = np.array([row.features for row in rows[:block]], np.float32)
+        ids = np.array([row[item] for row in rows[:block]], np.int64)
+        # Room for the rounding of single-precision products.
+        longest = rows[block].length * (1 + 1e-5) if len(rows) > block else -1.0
+
+        def score(batches: Iterator[pd.DataFrame], vectors=vectors, ids=ids) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for start in range(0, len(batch), 500):
+                    part = batch.iloc[start:start + 500].copy()
+                    part["best"] = _best_of_block(np.stack(part["features"]), list(part["best"]), vectors, ids, k)
+                    yield part
+
+        scored = waiting.mapInPandas(score, f"user bigint, features array<float>, length double, best {picks}")
+        least = F.element_at("best", -1)["score"]
+        is_open = (F.size("best") < k) | (F.col("length") * longest >= least) if longest >= 0 else F.lit(False)
+        scored.withColumn("open", is_open).write.parquet(f"{place}/{number}")
+        stored = spark.read.parquet(f"{place}/{number}")
+        done.append(stored.where(~F.col("open")).select("user", "best"))
+        waiting = stored.where("open").drop("open")
+        number += 1
+        if longest < 0 or waiting.isEmpty():
+            break
+    best = reduce(DataFrame.union, done) if done else waiting.select("user", "best")
+    return best.select(F.col("user").alias(user), F.posexplode("best").alias("place", "pick")).select(
+        user, (F.col("place") + 1).cast("int").alias("rank"), F.col("pick.item").alias(item), F.col("pick.score").alias("score"))
+
+
+def recommend_top_items(model: ALSModel, k: int = 10, user: str = "user_id", item: str = "item_id") -> DataFrame:
+    """Top ``k`` items for every user of the fit, ranked by predicted score, ties by item id."""
+    return top_items(user_factors(model, user), item_factors(model, item), k, user, item)
+
+
+def holdout_error(train: DataFrame, heldout: DataFrame) -> DataFrame:
+    """Error of a factorisation of ``train`` on the ratings in ``heldout``, in one row.
+
+    A held-out rating is scored if its user and its item both have training ratings.
+    ``baseline_rmse`` is the error of predicting the mean training rating every time.
+    Both errors are null if nothing is scored.
     """
-    extra = k if slack is None else slack
-    recs = model.recommendForAllUsers(k + extra)
-    ordered = F.array_sort(
-        "recommendations",
-        lambda a, b: F.when(a["rating"] > b["rating"], -1).when(a["rating"] < b["rating"], 1)
-        .when(a[item] < b[item], -1).when(a[item] > b[item], 1).otherwise(0))
-    exploded = recs.select(F.col(user).cast("bigint").alias(user),
-                           F.posexplode(F.slice(ordered, 1, k)).alias("_pos", "_rec"))
-    return exploded.select(user, (F.col("_pos") + 1).cast("int").alias("rank"),
-                           F.col(f"_rec.{item}").cast("bigint").alias(item),
-                           F.col("_rec.rating").cast("float").alias("score"))
+    n_train, mean = train.agg(F.count(F.lit(1)), F.avg("rating")).first()
+    if n_train:
+        model = fit_recommender(train)
+        scored = score_pairs(user_factors(model), item_factors(model), heldout)
+    else:
+        scored = heldout.withColumn("prediction", F.lit(float("nan")))
+    known = ~F.isnan("prediction")
+    error, plain = F.col("rating") - F.col("prediction").cast("double"), F.col("rating") - F.lit(mean).cast("double")
+    return scored.agg(
+        F.lit(n_train).cast("bigint").alias("n_train"), F.count(F.lit(1)).alias("n_heldout"),
+        F.count_if(known).alias("n_scored"), F.sqrt(F.avg(F.when(known, error * error))).alias("rmse"),
+        F.sqrt(F.avg(F.when(known, plain * plain))).alias("baseline_rmse"))

@@ -1,4 +1,6 @@
+import datetime as dt
 import math
+import random
 
 import pytest
 
@@ -89,3 +91,44 @@ def test_top_items_break_ties_by_item(spark):
             assert r.item_id == 10
         else:
             assert r.score == max(scores[(r.user_id, 10)], scores[(r.user_id, 20)])
+
+
+def test_top_items_equal_full_search_with_ties(spark):
+    # Made-up factors of small whole numbers, so that scores are exact and many are equal.
+    draw = random.Random(5)
+    users = {u: [float(draw.randrange(-2, 3)) for _ in range(3)] for u in range(40)}
+    items = {i: [float(draw.randrange(-3, 4)) for _ in range(3)] for i in range(100, 160)}
+    items |= {i: [3.0, 3.0, 3.0] for i in range(200, 215)}
+    user_table = spark.createDataFrame(list(users.items()), "user_id long, features array<float>")
+    item_table = spark.createDataFrame(list(items.items()), "item_id long, features array<float>")
+    want = []
+    for user, vector in users.items():
+        scores = sorted((-sum(a * b for a, b in zip(vector, other)), item) for item, other in items.items())
+        want += [(user, rank + 1, item, -score) for rank, (score, item) in enumerate(scores[:5])]
+    for block in (4, 30, 4096):
+        found = recommend.top_items(user_table, item_table, 5, block=block).collect()
+        assert sorted(map(tuple, found)) == sorted(want)
+    few = recommend.top_items(user_table.limit(1), item_table.where("item_id < 103"), 5).collect()
+    assert sorted(r.rank for r in few) == [1, 2, 3]
+    assert recommend.top_items(user_table, item_table.limit(0), 5).collect() == []
+
+
+def test_holdout_error_of_later_ratings(spark, sf_mid):
+    cutoff = dt.datetime(2031, 6, 1)
+    row = ratings.recommender_holdout_error(spark, sf_mid).collect()[0]
+    clean = ratings._clean(spark, sf_mid).collect()
+    train = [r for r in clean if r.rated_at < cutoff]
+    later = [r for r in clean if r.rated_at >= cutoff]
+    users, items = {r.user_id for r in train}, {r.item_id for r in train}
+    scored = [r.rating for r in later if r.user_id in users and r.item_id in items]
+    assert (row.n_train, row.n_heldout, row.n_scored) == (len(train), len(later), len(scored))
+    mean = sum(r.rating for r in train) / len(train)
+    assert row.baseline_rmse == pytest.approx(math.sqrt(sum((x - mean) ** 2 for x in scored) / len(scored)))
+    assert math.isfinite(row.rmse)
+
+
+def test_holdout_error_without_ratings_on_one_side(spark, sf_small):
+    before = ratings.recommender_holdout_error(spark, sf_small, "2000-01-01 00:00:00").collect()[0]
+    assert (before.n_train, before.n_scored, before.rmse, before.baseline_rmse) == (0, 0, None, None)
+    after = ratings.recommender_holdout_error(spark, sf_small, "2100-01-01 00:00:00").collect()[0]
+    assert (after.n_heldout, after.n_scored, after.rmse, after.baseline_rmse) == (0, 0, None, None)
