@@ -109,8 +109,7 @@ def top_items(users: DataFrame, items: DataFrame, k: int = 10, user: str = "user
     spark = users.sparkSession
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     place = scratch_dir(spark, "top-items")
-    items.select(item, "features", length.alias("length")).orderBy(F.desc("length"), item).write.parquet(f"{place}/items")
-    ordered = spark.read.parquet(f"{place}/items").orderBy(F.desc("length"), item)
+    ordered = items.select(item, "features", length.alias("length")).orderBy(F.desc("length"), item)
     picks = "array<struct<item: bigint, score: float>>"
     waiting = users.select(F.col(user).alias("user"), "features", length.alias("length"), F.array().cast(picks).alias("best"))
     done, number = [], 0
@@ -132,14 +131,17 @@ def top_items(users: DataFrame, items: DataFrame, k: int = 10, user: str = "user
                     yield part
 
         scored = waiting.mapInPandas(score, f"user bigint, features array<float>, length double, best {picks}")
+        if longest < 0:
+            done.append(scored.select("user", "best"))
+            break
         least = F.element_at("best", -1)["score"]
-        is_open = (F.size("best") < k) | (F.col("length") * longest >= least) if longest >= 0 else F.lit(False)
+        is_open = (F.size("best") < k) | (F.col("length") * longest >= least)
         scored.withColumn("open", is_open).write.parquet(f"{place}/{number}")
         stored = spark.read.parquet(f"{place}/{number}")
         done.append(stored.where(~F.col("open")).select("user", "best"))
         waiting = stored.where("open").drop("open")
         number += 1
-        if longest < 0 or waiting.isEmpty():
+        if waiting.isEmpty():
             break
     best = reduce(DataFrame.union, done) if done else waiting.select("user", "best")
     return best.select(F.col("user").alias(user), F.posexplode("best").alias("place", "pick")).select(

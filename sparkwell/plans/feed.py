@@ -17,7 +17,7 @@ from sparkwell.functions.text import contains_word
 from sparkwell.operators.records import top_n_per_group
 from sparkwell.operators.summaries import top_k
 from sparkwell.session import job_dir
-from sparkwell.sources.sinks import read_latest, write_table
+from sparkwell.sources.sinks import read_latest, write_json_entry, write_table
 from sparkwell.sources.tables import read_table
 
 DEFAULT_TERM = "lumora"
@@ -93,16 +93,14 @@ def store_posts(lines: DataFrame, path: str) -> DataFrame:
     """Store the posts of feed lines, and how many lines were dropped for each reason.
 
     The lines are read once: the drops are counted while the posts are written, then stored
-    as the table ``<path>/drops``. Returns the stored posts.
+    as one JSON record in ``<path>/drops.json``. Returns the stored posts.
     """
-    spark = lines.sparkSession
     drops = Observation()
     tagged = tag_feed_lines(lines).observe(
         drops, *[F.count_if(F.col("reason") == reason).alias(reason) for reason in FEED_DROP_REASONS])
     write_table(tagged.where(F.col("reason").isNull()).select(*POST_COLUMNS), f"{path}/posts")
-    counts = [(reason, n) for reason, n in drops.get.items() if n]
-    write_table(spark.createDataFrame(counts, "reason string, n bigint").coalesce(1), f"{path}/drops")
-    return read_latest(spark, f"{path}/posts")
+    write_json_entry(lines.sparkSession, f"{path}/drops.json", {reason: n for reason, n in drops.get.items() if n})
+    return read_latest(lines.sparkSession, f"{path}/posts")
 
 
 def feed_parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,18 +109,20 @@ def merge_into_base_days(valid: DataFrame, table: str) -> DataFrame:
     spark = valid.sparkSession
     month = F.date_format("day", "yyyy-MM")
     incoming = valid.select(*RECORD_COLUMNS)
-    if published_versions(spark, table) and not stored_partitions(spark, table):
-        # A table from before storage by month moves into it with its first merge.
-        incoming = incoming.unionByName(read_latest(spark, table).select(*RECORD_COLUMNS))
+    if not stored_partitions(spark, table):
+        # The first merge; a table from before storage by month moves into it.
+        current = read_latest(spark, table) if published_versions(spark, table) else None
+        merged = upsert(current, incoming, RECORD_KEYS, RECORD_ORDER, RECORD_VALUES).select(*RECORD_COLUMNS)
+        replace_partitions(merged.withColumn("month", month), table, "month")
+        if not stored_partitions(spark, table):
+            write_table(merged, table)  # no records yet
+        return read_latest(spark, table)
     incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         months = sorted(f"month={row[0]}" for row in incoming.select(month).distinct().collect())
         if months:
-            current = read_partitions(spark, table, months)
-            merged = upsert(current, incoming, RECORD_KEYS, RECORD_ORDER, RECORD_VALUES)
+            merged = upsert(read_partitions(spark, table, months), incoming, RECORD_KEYS, RECORD_ORDER, RECORD_VALUES)
             replace_partitions(merged.select(*RECORD_COLUMNS, month.alias("month")), table, "month")
-        elif not stored_partitions(spark, table):
-            write_table(incoming, table)
     finally:
         incoming.unpersist()
     return read_latest(spark, table)

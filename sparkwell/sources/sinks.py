@@ -116,6 +116,18 @@ def write_json_entry(spark: SparkSession, path: str, entry: dict) -> None:
         out.close()
 
 
+def read_json_entry(spark: SparkSession, path: str) -> dict | None:
+    """The record written by :func:`write_json_entry`, None if there is none."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
+    finally:
+        stream.close()
+
+
 def write_json_snapshot(df: DataFrame, prefix: str, at: float | None = None) -> str:
     """Write ``df`` as JSON lines into a new folder ``<prefix><yyyyMMddHHmmss>``.
 

@@ -29,8 +29,8 @@ from sparkwell.functions.posts import FEED_DROP_REASONS
 from sparkwell.functions.text import contains_word
 from sparkwell.models.sentiment import SentimentModel
 from sparkwell.plans.corpus import classify, scoring_tokens
-from sparkwell.plans.feed import DEFAULT_TERM, number_files, parse_feed, tag_feed_lines, track_keyword
-from sparkwell.sources.sinks import path_exists, write_json_entry, write_json_snapshot
+from sparkwell.plans.feed import DEFAULT_TERM, number_batches, number_files, parse_feed, tag_feed_lines, track_keyword
+from sparkwell.sources.sinks import path_exists, read_json_entry, write_json_entry, write_json_snapshot
 from sparkwell.sources.tables import SCHEMAS
 
 COUNTS_TYPE = ArrayType(StructType([StructField("label", StringType()),
@@ -371,32 +371,48 @@ def start_hourly_counts(spark: SparkSession, model: SentimentModel, landing_dir:
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def start_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str) -> StreamingQuery:
+def start_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
+                 files_per_batch: int | None = 1) -> StreamingQuery:
     """First delivery of every post id, remembered across batches and restarts.
 
-    A streaming aggregation keyed by post id keeps, in the state store, the
-    earliest and the latest delivery seen. A post is new in a micro-batch when
-    both are in that batch (deliveries arrive in order, so the latest is always
-    in the current batch); only new posts are written, under the batch id.
+    A streaming aggregation keyed by post id keeps, in the state store, the earliest and the
+    latest delivery seen. Deliveries arrive in order, so a post is new in a micro-batch when
+    its earliest delivery is later than all of the batches before; only new posts are
+    written, under the batch id. Each batch also records its latest delivery for the next.
     Post ids are never forgotten, so the state lies on disk and may outgrow memory.
     """
-    posts, _ = parse_feed(read_post_stream(spark, landing_dir))
+    posts, _ = parse_feed(read_post_stream(spark, landing_dir, files_per_batch))
     keyed = posts.where(F.col("post_id").isNotNull())
     state = keyed.groupBy("post_id").agg(
         F.min(F.struct("landed_at", "file_name", "line_no", "line_id")).alias("first"),
-        F.max(F.struct("landed_at", "file_name")).alias("last"))
+        F.max(F.struct(F.unix_micros("landed_at").alias("landed_at"), "file_name")).alias("last"))
+    ends = f"{out_dir}/delivered/batch_id="
 
     def write(df: DataFrame, batch_id: int) -> None:
-        new = df.where((F.col("first.landed_at") == F.col("last.landed_at"))
-                       & (F.col("first.file_name") == F.col("last.file_name")))
-        new.select("post_id", F.col("first.line_id").alias("line_id")).write.mode(
-            "overwrite").parquet(f"{out_dir}/first_deliveries/batch_id={batch_id}")
+        before = read_json_entry(df.sparkSession, f"{ends}{batch_id - 1}/entry.json") or {}
+        place = F.struct(F.unix_micros("first.landed_at").alias("landed_at"), F.col("first.file_name").alias("file_name"))
+        seen = Observation()
+        new = df.observe(seen, F.to_json(F.max("last")).alias("last"))
+        if before:
+            new = new.where(place > F.struct(F.lit(before.get("landed_at")).cast("bigint").alias("landed_at"),
+                                             F.lit(before.get("file_name")).cast("string").alias("file_name")))
+        new.select("post_id", F.col("first.line_id").alias("line_id"), F.col("first.file_name").alias("file_name")
+                   ).write.mode("overwrite").parquet(f"{out_dir}/first_deliveries/batch_id={batch_id}")
+        last = seen.get["last"]
+        write_json_entry(df.sparkSession, f"{ends}{batch_id}/entry.json", json.loads(last) if last else before)
 
     with _settings(spark, DISK_STATE):
         return (state.writeStream.outputMode("update").foreachBatch(write)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def read_first_deliveries(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+    """The first delivery of every post: post_id, line_id and the delivery's number in arrival order."""
+    landed = number_batches(spark.read.schema(SCHEMAS["feed_lines"]).parquet(landing_dir))
+    return (spark.read.parquet(f"{out_dir}/first_deliveries").select("post_id", "line_id", "file_name")
+            .join(landed.select("file_name", "batch_id"), "file_name").drop("file_name"))
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for an availableNow query to drain its input; raises if a given limit passes first."""
     _await(query, timeout_s)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwell.plans import feed
-from sparkwell.sources.sinks import read_latest
+from sparkwell.sources.sinks import read_json_entry
 from sparkwell.sources.tables import SCHEMAS
 from tests.oracle import assert_same, duck
 
@@ -130,7 +130,7 @@ def test_second_value_on_a_line_is_not_json(spark):
 def test_drop_counts_are_stored_with_the_posts(spark, sf_small, scratch_dir):
     lines = feed._lines(spark, sf_small)
     posts = feed.store_posts(lines, scratch_dir)
-    stored = {r.reason: r.n for r in read_latest(spark, f"{scratch_dir}/drops").collect()}
+    stored = read_json_entry(spark, f"{scratch_dir}/drops.json")
     assert stored == {r.reason: r.n for r in feed.feed_line_quarantine_summary(spark, sf_small).collect()}
     assert posts.count() + sum(stored.values()) == lines.count()
     assert feed.store_posts(lines.limit(0), f"{scratch_dir}/none").count() == 0
