@@ -35,6 +35,7 @@ AROUND = set("ad ads advert adverts advertisement advertising alert banner bread
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
         "th": {"td", "th", "tr"}, "option": {"option"}}
 _WORD = re.compile(r"[a-z]+")
+_TAG = re.compile(r"<[a-zA-Z/!?]")
 #: A marked element with more than this share of the page's paragraph text is a wrapper. A name that is nothing but
 #: such a word ("comments") mostly tells what the element is, a longer one ("no-comments") often what the page has.
 WRAPPER_SHARE, NAMED_WRAPPER_SHARE = 0.5, 0.9
@@ -43,10 +44,12 @@ PARAGRAPH_CHARS = 100
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "skipped", "wrapper_share", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "container", "content", "skipped", "wrapper_share", "points", "chars", "linked")
 
     def __init__(self, tag: str, parent: "Element | None", skipped: bool):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        # The nearest block around it, or the page.
+        self.container = parent if parent is None or parent.parent is None or parent.tag in BLOCKS else parent.container
         self.wrapper_share: float | None = None
         self.content: list[Element | str] = []
         self.points = 0.0
@@ -60,6 +63,18 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = Element("html", None, False)
         self.elements = [self.open]
+        self.stack = [self.open]
+        # Where in the stack the open elements of each name are; the page itself cannot be closed.
+        self.depths: dict[str, list[int]] = {}
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections like ``<![if x]>`` are comments in HTML and end at the next ``>``."""
+        return self.parse_bogus_comment(i)
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """A comment that the page does not end goes on to its end."""
+        end = self.rawdata.find("-->", i + 2)
+        return end + 3 if end >= 0 else len(self.rawdata)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -74,6 +89,8 @@ class _Tree(HTMLParser):
         self.open.content.append(element)
         if tag not in VOID:
             self.open = element
+            self.depths.setdefault(tag, []).append(len(self.stack))
+            self.stack.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -87,25 +104,23 @@ class _Tree(HTMLParser):
 
     def _close(self, tags: set[str], walls: set[str]) -> None:
         """Close the nearest open element of ``tags`` unless one of ``walls`` is nearer."""
-        element = self.open
-        while element.parent is not None and element.tag not in tags:
-            if element.tag in walls:
-                return
-            element = element.parent
-        if element.parent is not None:
-            self.open = element.parent
+        nearest = self._nearest(tags)
+        if nearest and nearest >= self._nearest(walls):
+            while len(self.stack) > nearest:
+                self.depths[self.stack.pop().tag].pop()
+            self.open = self.stack[-1]
+
+    def _nearest(self, tags: set[str]) -> int:
+        """How deep the innermost open element of ``tags`` is, 0 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
 
     def _is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED:
             return True
         if tag in ("html", "body", "article", "main"):
             return False
-        if tag == "header":
-            above = self.open
-            while above is not None and above.tag not in ("article", "main"):
-                above = above.parent
-            if above is None:
-                return True
+        if tag == "header" and not self._nearest({"article", "main"}):
+            return True
         for name, value in attrs:
             value = (value or "").lower()
             if name == "hidden" or name == "aria-hidden" and value == "true":
@@ -174,9 +189,7 @@ def _measure(elements: list[Element]) -> None:
         # A paragraph, or a container with text of its own.
         if element.chars and above is not None and (element.tag in ("p", "pre", "blockquote") or own_chars and element.tag in BLOCKS):
             points = (1 + commas[id(element)] + min(element.chars / 100, 3)) * (1 - element.linked / element.chars)
-            nearest = above
-            while nearest.parent is not None and nearest.tag not in BLOCKS:
-                nearest = nearest.parent
+            nearest = element.container
             nearest.points += points
             if nearest.parent is not None:
                 nearest.parent.points += points / 2
@@ -185,34 +198,51 @@ def _measure(elements: list[Element]) -> None:
             element.points *= 1 - element.linked / element.chars
 
 
-def _article(elements: list[Element]) -> list[Element]:
-    """The best container, or the article that encloses it, and its siblings with few links."""
-    able = [e for e in elements if not e.skipped and e.chars and e.tag in BLOCKS | {"html"}]
-    if not able:
-        return []
-    best = max(able, key=lambda e: e.points)
-    above = best
-    while above is not None:
-        if above.tag in ("article", "main"):
-            return [above]
-        above = above.parent
-    if best.parent is None:
-        return [best]
+def _with_siblings(inner: Element, kept: list[Element | str], best: Element) -> list[Element | str]:
+    """``kept``, which stands for ``inner``, between those siblings of ``inner`` that belong to the article.
+
+    Beside the best container these are all with few links, or with enough points. Further
+    out a part needs as much text as a paragraph.
+    """
     # Text and inline elements between two blocks belong together.
     parts: list[list[Element | str]] = [[]]
-    for sibling in best.parent.content:
-        if isinstance(sibling, str) or sibling.tag not in BLOCKS:
+    for sibling in inner.parent.content:
+        if isinstance(sibling, str) or sibling.tag not in BLOCKS and sibling is not inner:
             parts[-1].append(sibling)
         else:
             parts += [[sibling], []]
-    kept = []
+    found: list[Element | str] = []
     for part in parts:
+        if inner in part:
+            found.extend(kept)
+            continue
         chars = sum(len("".join(x.split())) if isinstance(x, str) else x.chars for x in part)
         linked = sum(x.linked for x in part if isinstance(x, Element))
         marked = any(isinstance(x, Element) and x.chars and x.wrapper_share is not None for x in part)
         earned = any(isinstance(x, Element) and x.points >= 0.2 * best.points for x in part)
-        if best in part or chars and not marked and (earned or linked / chars < 0.25):
-            kept.extend(part)
+        if chars >= (1 if inner is best else PARAGRAPH_CHARS) and not marked and (earned or linked / chars < 0.25):
+            found.extend(part)
+    return found
+
+
+def _article(elements: list[Element]) -> list[Element | str]:
+    """The outermost article around the best container, or the container with what belongs to it."""
+    able = [e for e in elements if not e.skipped and e.chars and e.tag in BLOCKS | {"html"}]
+    if not able:
+        return []
+    best = max(able, key=lambda e: e.points)
+    article, above = None, best
+    while above is not None:
+        if above.tag in ("article", "main"):
+            article = above
+        above = above.parent
+    if article is not None:
+        return [article]
+    kept: list[Element | str] = [best]
+    inner = best
+    while inner.parent is not None:
+        kept = _with_siblings(inner, kept, best)
+        inner = inner.parent
     return kept
 
 
@@ -240,8 +270,11 @@ def _blocks(roots: list[Element]) -> Iterator[str]:
 
 def article_text(html: str | None) -> str:
     """The article of a page, its blocks separated by an empty line; empty if there is none."""
+    html = html or ""
+    # A tag that the page does not finish is no text, nor is what follows.
+    unfinished = _TAG.search(html, html.rfind(">") + 1)
     tree = _Tree()
-    tree.feed(html or "")
+    tree.feed(html[:unfinished.start()] if unfinished else html)
     tree.close()
     _leave_out_surroundings(tree.elements)
     _measure(tree.elements)
