@@ -194,10 +194,12 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     not classified again for every use of a rate.
     """
     place = scratch_dir(docs.sparkSession, "mixing")
-    rows = docs.withColumn("_row", F.xxhash64(key, text))
+    # The input row travels in one column, so that its names cannot meet those made here.
+    rows = docs.select(key, text, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_input"),
+                       F.xxhash64(key, text).alias("_row"))
     classified, learned = with_posteriors(rows, labelled, list(targets), key, text)
-    classified.write.parquet(place)
+    classified.drop(text).write.parquet(place)
     scored = docs.sparkSession.read.parquet(place)
     rate = _rate(scored.select("_tokens", "_posterior"), targets, learned)
     return (scored.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), _copies(rate, "_row"))))
-            .select(*docs.columns))
+            .select("_input.*"))

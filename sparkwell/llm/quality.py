@@ -82,6 +82,10 @@ def _equal_starts(runs: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(pairs)))
 
 
+#: Columns that ``judge`` adds.
+VERDICT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "rejected_by", "kept"]
+
+
 def _covered_words(starts: Column) -> Column:
     """Words inside the three-word runs at the sorted ``starts``, each counted once."""
     overlaps = _neighbours(starts, lambda a, b: F.when(b - a < 3, F.lit(3) - b + a).otherwise(0))
@@ -179,25 +183,14 @@ def upper_limits(counted: DataFrame, min_docs: int = 200, spread: float = 6.0) -
     return rows.select("_lang", "_source", *limits)
 
 
-def judge(docs: DataFrame, text: str = "text", min_docs: int = 200, spread: float = 6.0,
-          output: list[str] | None = None) -> DataFrame:
-    """``docs`` with the counts of ``with_counts``, ``base_failed`` and ``kept``.
-
-    ``output`` names the columns of ``docs`` to return, by default all.
-
-    ``docs`` needs the columns ``lang`` and ``source``; nulls form groups of their own.
-    Every input row comes back once, repeated rows included, and all its other columns
-    are unchanged. ``rejected_by`` names the measures over their limit. An empty table
-    gives an empty result. The counted rows are written to the shared folder once, so
-    the texts are parsed once for both the thresholds and the verdicts.
-    """
+def _judged(docs: DataFrame, text: str, min_docs: int, spread: float, output: list[str] | None) -> DataFrame:
+    """The rows of ``docs`` as a struct ``_input``, with their counts and verdict."""
     spark = docs.sparkSession
     place = scratch_dir(spark, "quality")
-    counted = with_counts(docs, text).withColumns(_measures())
-    if output is not None:
-        names = {*output, "lang", "source"}
-        counted = counted.drop(*[c for c in docs.columns if c not in names])
-    counted.write.parquet(place)
+    # The input row travels in one column, so that its names cannot meet those made here.
+    row = F.struct(*[F.col(f"`{c}`") for c in (docs.columns if output is None else output)]).alias("_input")
+    counted = with_counts(docs.select(row, F.col(text).alias("_text"), "lang", "source"), "_text")
+    counted.withColumns(_measures()).drop("_text").write.parquet(place)
     counted = spark.read.parquet(place)
     limits = upper_limits(counted, min_docs, spread)
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
@@ -209,9 +202,25 @@ def judge(docs: DataFrame, text: str = "text", min_docs: int = 200, spread: floa
             .withColumn("base_failed", failed)
             .withColumn("rejected_by", over)
             .withColumn("kept", ~F.col("base_failed") & (F.size("rejected_by") == 0))
-            .drop("_lang", "_source", "_n_lines", "n_capitals", *MEASURES, *[f"_max_{m}" for m in MEASURES]))
+            .select("_input", *VERDICT))
+
+
+def judge(docs: DataFrame, text: str = "text", min_docs: int = 200, spread: float = 6.0,
+          output: list[str] | None = None) -> DataFrame:
+    """``docs`` with the counts of ``with_counts``, ``base_failed`` and ``kept``.
+
+    ``output`` names the columns of ``docs`` to return, by default all.
+
+    ``docs`` needs the columns ``lang`` and ``source``; nulls form groups of their own.
+    Every input row comes back once, repeated rows included. Columns called like an added
+    one are replaced, all others are unchanged. ``rejected_by`` names the measures over their
+    limit. An empty table gives an empty result. The counted rows are written to the shared
+    folder once, so the texts are parsed once for both the thresholds and the verdicts.
+    """
+    kept = [c for c in (docs.columns if output is None else output) if c.lower() not in VERDICT]
+    return _judged(docs, text, min_docs, spread, output).select(*[f"_input.`{c}`" for c in kept], *VERDICT)
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with their own columns only."""
-    return judge(docs, text).where("kept").select(*docs.columns)
+    return _judged(docs, text, 200, 6.0, None).where("kept").select("_input.*")

@@ -99,9 +99,11 @@ def reshard(docs: DataFrame, old_shard: Column, n_old: int, capacities: list[flo
     """
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in ("old_shard", "shard", "slot")]
-    rows = docs.withColumns({
-        "_old": old_shard.cast("int"), "_size": text_bytes(text) if size is None else size,
-        "_bucket": F.pmod(F.xxhash64(text), F.lit(max(1, BLOCKS // n_old))).cast("int")})
+    # The input row travels in one column, so that its names cannot meet those made here.
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_input"), F.col(key).alias("_key"),
+        old_shard.cast("int").alias("_old"), (text_bytes(text) if size is None else size).alias("_size"),
+        F.pmod(F.xxhash64(text), F.lit(max(1, BLOCKS // n_old))).cast("int").alias("_bucket"))
 
     def measured(df: DataFrame, *by: str) -> pd.DataFrame:
         return df.groupBy(*by).agg(F.sum("_size").alias("_bytes"), F.count(F.lit(1)).alias("_rows")).toPandas()
@@ -111,16 +113,19 @@ def reshard(docs: DataFrame, old_shard: Column, n_old: int, capacities: list[flo
         return docs.select(*kept, *[F.lit(0).alias(c) for c in ("old_shard", "shard")], F.lit(0).cast("long").alias("slot"))
     total = int(blocks["_bytes"].sum())
     limit = total / len(capacities) * LARGEST
-    large = blocks[blocks["_bytes"] > limit]
+    # Many short texts can fill a block as well: one task numbers all rows of a block.
+    most_rows = max(1.0, blocks["_rows"].sum() / len(capacities) * LARGEST)
+    blocks["_parts"] = np.ceil(np.maximum(blocks["_bytes"] / limit, blocks["_rows"] / most_rows) * 16)
+    large = blocks[blocks["_parts"] > 16]
     rows = rows.withColumn("_piece", F.lit(0))
     if len(large):
-        # Fewer blocks than shards / LARGEST can be this large.
+        # Fewer blocks than twice shards / LARGEST can be this large.
         pieces = spark.createDataFrame(
-            [(int(b["_old"]), int(b["_bucket"]), int(-(-b["_bytes"] * 16 // limit))) for _, b in large.iterrows()],
+            [(int(b["_old"]), int(b["_bucket"]), int(b["_parts"])) for _, b in large.iterrows()],
             "_old int, _bucket int, _pieces int")
         rows = (rows.join(F.broadcast(pieces), ["_old", "_bucket"], "left")
                 .withColumn("_piece", F.when(F.col("_pieces").isNull(), 0).otherwise(
-                    F.pmod(F.xxhash64(key), F.col("_pieces"))).cast("int")).drop("_pieces"))
+                    F.pmod(F.xxhash64("_key"), F.col("_pieces"))).cast("int")).drop("_pieces"))
         blocks = measured(rows, "_old", "_bucket", "_piece")
 
     sizes = [int(blocks.loc[blocks["_old"] == i, "_bytes"].sum()) for i in range(n_old)]
@@ -133,9 +138,9 @@ def reshard(docs: DataFrame, old_shard: Column, n_old: int, capacities: list[flo
         plan[["_old", "_bucket", "_piece", "shard", "_first"]].astype(int).values.tolist(),
         "_old int, _bucket int, _piece int, shard int, _first long"))
     block = ["_old", "_bucket", "_piece"]
-    number = F.row_number().over(Window.partitionBy(*block).orderBy(key, "_size"))
-    return (rows.drop("shard").withColumn("_number", number).join(places, block)
-            .select(*kept, F.col("_old").alias("old_shard"), "shard",
+    number = F.row_number().over(Window.partitionBy(*block).orderBy("_key", "_size"))
+    return (rows.withColumn("_number", number).join(places, block)
+            .select("_input.*", F.col("_old").alias("old_shard"), "shard",
                     (F.col("_first") + F.col("_number") - 1).alias("slot")))
 
 

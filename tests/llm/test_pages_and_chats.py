@@ -1,6 +1,7 @@
 """Operators over pages and conversations, on small rows made up for each case."""
 
 import re
+import time
 
 from sparkwell.llm import conversations, main_text, url_rules
 
@@ -76,3 +77,25 @@ def test_snapshots_collapse_into_the_longest_conversation(spark):
     assert found[2].text == "<|user|>\nhi\n<|assistant|>\nhello\n<|user|>\nbye\n<|assistant|>\n"
     assert (found[2].n_turns, found[2].n_copies, found[6].text) == (4, 2, "<|unknown|>\n")
     assert conversations.render(turns.limit(0)).count() == 0
+
+
+PARAGRAPH = "A paragraph, made up for the test, with commas. " * 5
+
+
+def test_main_text_of_broken_pages():
+    text = PARAGRAPH.strip()
+    for page in (f"<p>{PARAGRAPH}<![if x[ y ]]><p>{PARAGRAPH}", f"<p>{PARAGRAPH}<p>{PARAGRAPH}<![ y",
+                 f"<p>{PARAGRAPH}<p>{PARAGRAPH}<a href='x", f"<p>{PARAGRAPH}<!-- a > b --><p>{PARAGRAPH}<!-- c > d"):
+        assert main_text.article_text(page) == f"{text}\n\n{text}"
+    for broken in ("<a ", "<font>x</i>", "<!-- x>", "<![x", "<div>", "</"):
+        began = time.monotonic()
+        main_text.article_text(broken * (500_000 // len(broken)))
+        assert time.monotonic() - began < 30, broken
+
+
+def test_main_text_keeps_all_articles_and_outer_parts():
+    text = PARAGRAPH.strip()
+    two = f"<body><main><article><p>{PARAGRAPH}</article><article><p>{PARAGRAPH * 2}</article></main></body>"
+    assert main_text.article_text(two) == f"{text}\n\n{(PARAGRAPH * 2).strip()}"
+    outer = f"<body><div><div><p>{PARAGRAPH}<p>{PARAGRAPH}</div></div><div><p>{PARAGRAPH}</div><div>A tag line</div></body>"
+    assert main_text.article_text(outer) == "\n\n".join([text] * 3)
