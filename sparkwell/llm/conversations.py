@@ -3,7 +3,7 @@
 A chat that is logged after every answer appears many times, each time a few turns longer.
 Every turn gets a rolling hash of the conversation up to it. A conversation whose last hash
 occurs inside a longer one is a snapshot of it and goes; an anti-join on the hashes finds
-these. Of equal conversations, the one with the least id stays. Only hashes are compared;
+these. Of equal conversations, the one with the least id stays, one without id last. Only hashes are compared;
 the texts of what stays are gathered once, for rendering.
 """
 
@@ -32,7 +32,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
               .withColumn("_b", F.expr("bit_xor(xxhash64(_said, _n, 'second')) OVER (PARTITION BY _conv ORDER BY turn, _said ROWS UNBOUNDED PRECEDING)"))
               .withColumn("_last", F.lead("_n").over(in_order).isNull()))
     whole = (rolled.where("_last").groupBy("_a", "_b", "_n")
-             .agg(F.min(F.struct("conv_id", "_conv")).alias("_kept"), F.count(F.lit(1)).alias("n_copies")))
+             .agg(F.min(F.struct(F.col("conv_id").isNull().alias("_unnamed"), "conv_id", "_conv")).alias("_kept"), F.count(F.lit(1)).alias("n_copies")))
     begun = rolled.where("not _last").select("_a", "_b", "_n").distinct()
     return (whole.join(begun, ["_a", "_b", "_n"], "left_anti")
             .select("_kept._conv", "_kept.conv_id", F.col("_n").alias("n_turns"), "n_copies"))

@@ -99,3 +99,10 @@ def test_main_text_keeps_all_articles_and_outer_parts():
     assert main_text.article_text(two) == f"{text}\n\n{(PARAGRAPH * 2).strip()}"
     outer = f"<body><div><div><p>{PARAGRAPH}<p>{PARAGRAPH}</div></div><div><p>{PARAGRAPH}</div><div>A tag line</div></body>"
     assert main_text.article_text(outer) == "\n\n".join([text] * 3)
+
+
+def test_a_named_conversation_stays_before_an_unnamed_one(spark):
+    # Made-up chats: the same single turn with and without a conversation id.
+    turns = spark.createDataFrame([(None, 0, "user", "hi"), (7, 0, "user", "hi"), (9, 0, "user", "hi")],
+                                  "conv_id long, turn long, role string, text string")
+    assert [(r.conv_id, r.n_copies) for r in conversations.render(turns).collect()] == [(7, 3)]
