@@ -7,21 +7,23 @@ that share such a tuple agree in content and in order, hence are likely to be a
 edits apart. Candidates are confirmed by aligning their words in a band around the
 diagonal, and confirmed links are followed to classes.
 
-Hot groups never meet in one task as pairs. Equal word sequences are one node. The
-members of a bucket are first compared with one member of its largest class, for a few
-rounds; where a bucket then still holds several classes, those outside the largest are
-compared with everyone of another class, so that no link is lost.
+The members of a bucket never meet as pairs, however many share a passage. Equal word
+sequences are one node, and every node is only aligned with the head of each of its
+buckets. Two members that are alike without being like the head agree in places where the
+head differs. So the runs that a member shares with its heads are taken out, and the
+members meet again in buckets of what is left, until no bucket has a second member.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import floor, log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from sparkwell.llm.components import connected_components
 from sparkwell.llm.words import mix, shingles, word_hashes
@@ -29,77 +31,64 @@ from sparkwell.session import scratch_dir
 
 RUN = 5          # words in a run
 SKETCHES = 16    # random orders, each giving one bucket
-PICKED = 3       # least runs in a bucket's key
-SHARED = 6       # orders with an equal least run that a candidate pair needs
+PICKED = 2       # least runs in a bucket's key
 SIMILARITY = 0.8
-ROUNDS = 3       # comparisons with one member of a bucket before all members are compared
-MAX_SENT = 100_000  # nodes (16 bytes each) that are sent to every task; more are joined by a shuffle
 
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _numbered(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of (run, how often it stood before in the text), and where runs stand first."""
+def numbered_runs(words: np.ndarray) -> np.ndarray:
+    """Hashes of (run, how often it stood before in the text), in the order of the text."""
+    runs = shingles(words, RUN)
+    if not len(runs):
+        return runs
     order = np.argsort(runs, kind="stable")
     ordered = runs[order]
     new = np.r_[True, ordered[1:] != ordered[:-1]]
     at = np.arange(len(runs))
     number = np.empty(len(runs), dtype=np.uint64)
     number[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-    return mix(runs + number), number == 0
+    return mix(runs + number)
 
 
-def sketch(words: np.ndarray) -> tuple[np.ndarray, int, int]:
-    """Bucket keys of a text, one per random order, and its marks.
+def sketch(runs: np.ndarray, n_words: int) -> np.ndarray:
+    """Bucket keys of a text of ``n_words`` words from its numbered ``runs``: two for each random order.
 
-    The marks hold eight bits of the least run of each order, packed into two longs. They
-    only look at the first place of a run, so that texts do not seem alike for one long
-    repetition.
+    Texts whose lengths differ too much to be alike share no key: lengths are cut into
+    classes, and a text is in its own class and the next.
     """
-    runs, first = _numbered(shingles(words, RUN))
+    if not len(runs):
+        return np.zeros(0, dtype=np.int64)
     picked = min(PICKED, len(runs))
-    keys, least = [], []
+    keys = []
     step = max(1, (1 << 20) // len(runs))
     for i in range(0, SKETCHES, step):
         seeds = _SEEDS[i:i + step, None]
         ranks = (runs ^ seeds) * (seeds | np.uint64(1))
         ranks ^= ranks >> np.uint64(32)
-        if picked < len(runs):
-            chosen = np.sort(np.argpartition(ranks, picked - 1, axis=1)[:, :picked], axis=1)
-        else:
-            chosen = np.tile(np.arange(len(runs)), (len(seeds), 1))
+        chosen = np.sort(np.argpartition(ranks, picked - 1, axis=1)[:, :picked], axis=1)
         key = seeds[:, 0].copy()
         for j in range(picked):
             key = mix(key + runs[chosen[:, j]])
         keys.append(key)
-        least.append(mix(ranks[:, first].min(axis=1)) & np.uint64(255))
-    marks = np.concatenate(least).astype(np.uint8).view(np.int64)
-    return np.concatenate(keys).astype(np.int64), int(marks[0]), int(marks[1])
-
-
-_SKETCHED = StructType([
-    StructField("_digest", LongType()), StructField("_words", LongType()),
-    StructField("_keys", ArrayType(LongType())), StructField("_marks", LongType()),
-    StructField("_marks2", LongType())])
-
-
-def _with_sketches(docs: DataFrame, text: str) -> DataFrame:
-    @F.pandas_udf(_SKETCHED)
-    def sketches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
-            rows = []
-            for value in batch:
-                words = word_hashes(value)
-                if not len(words):
-                    rows.append((None, 0, None, None, None))
-                    continue
-                position = np.arange(len(words), dtype=np.uint64)
-                digest = np.bitwise_xor.reduce(mix(words + mix(position))).astype(np.int64)
-                rows.append((int(digest), len(words), *sketch(words)))
-            yield pd.DataFrame(rows, columns=_SKETCHED.names).astype(
-                {"_digest": "Int64", "_marks": "Int64", "_marks2": "Int64"})
-
-    return docs.withColumn("_s", sketches(F.col(text))).select("*", "_s.*").drop("_s")
+    length = floor(log(n_words) / -log(SIMILARITY - 1e-9))
+    found = np.concatenate(keys)
+    return np.concatenate([mix(found + np.uint64(length)), mix(found + np.uint64(length + 1))]).astype(np.int64)
+
+
+@F.pandas_udf(StructType().add("_digest", LongType()).add("_words", LongType()).add("_keys", ArrayType(LongType())))
+def _sketched(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for batch in texts:
+        rows = []
+        for value in batch:
+            words = word_hashes(value)
+            if not len(words):
+                rows.append((None, 0, None))
+                continue
+            position = np.arange(len(words), dtype=np.uint64)
+            digest = np.bitwise_xor.reduce(mix(words + mix(position))).astype(np.int64)
+            rows.append((int(digest), len(words), sketch(numbered_runs(words), len(words))))
+        yield pd.DataFrame(rows, columns=["_digest", "_words", "_keys"]).astype({"_digest": "Int64"})
 
 
 def edit_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY, exact: bool = True) -> float:
@@ -183,108 +172,102 @@ def _banded_distance(a: np.ndarray, b: np.ndarray, band: int) -> int:
     return int(row[len(b) - len(a) + band])
 
 
-def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs (l_node, _node) from equal buckets and different classes that agree in enough orders and in length."""
-    left = left.select("_key", *[F.col(c).alias(f"l{c}") for c in left.columns if c != "_key"])
-
-    def differing(a: str, b: str) -> Column:
-        """Number of bytes in which two longs differ."""
-        bits = F.col(a).bitwiseXOR(F.col(b))
-        for shift in (4, 2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
-
-    return left.join(right, "_key").where(
-        (F.col("l_class") != F.col("_class"))
-        & (F.least("l_words", "_words") >= F.greatest("l_words", "_words") * SIMILARITY)
-        & (differing("l_marks", "_marks") + differing("l_marks2", "_marks2") <= SKETCHES - SHARED)).select("l_node", "_node")
-
-
-def _confirmed(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose texts are similar enough, checkpointed.
-
-    Each node has one row of ``rows`` whose text stands for it.
+@F.pandas_udf(StructType().add("_alike", ArrayType(LongType())).add("_left", BinaryType())
+              .add("_keys", ArrayType(LongType())))
+def _compared(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    """For texts, marks of the runs left to them, and the ids and texts of their heads:
+    the heads that are alike, the runs now left, and the bucket keys of these."""
+    for batch in batches:
+        rows = []
+        for text, left, heads, others in zip(*batch):
+            words = word_hashes(text)
+            runs = numbered_runs(words)
+            keep = np.ones(len(runs), dtype=bool)
+            if left is not None:
+                keep = np.unpackbits(np.frombuffer(left, dtype=np.uint8), count=len(runs)).astype(bool)
+            alike = []
+            for head, other in zip(heads, others):
+                theirs = word_hashes(other)
+                if edit_similarity(words, theirs, exact=False):
+                    alike.append(head)
+                keep &= ~np.isin(runs, numbered_runs(theirs))
+            rows.append((alike, np.packbits(keep).tobytes(), sketch(runs[keep], len(words))))
+        yield pd.DataFrame(rows, columns=["_alike", "_left", "_keys"])
+
+
+def _links(table: DataFrame, text: str, place: str) -> DataFrame:
+    """Links (a, b) between the digests of different texts that are alike.
+
+    A round compares every member of a bucket with the member of least digest. A text has
+    a fixed number of buckets, so it meets a fixed number of heads, and every round takes
+    shared runs away, so the rounds end.
     """
-    @F.pandas_udf("double")
-    def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([edit_similarity(word_hashes(x), word_hashes(y), exact=False)
-                          for x, y in zip(left, right)], dtype="float64")
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct()
-    wanted = nodes.join(ends, "_node").select("_node", "_row").checkpoint()
-    if wanted.count() <= MAX_SENT:
-        wanted = F.broadcast(wanted)
-    texts = rows.join(wanted, "_row").select("_node", "_text")
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("_node")).join(texts, "_node")
-    both = (ends.groupBy("a", "b").agg(F.min(F.struct("_node", "_text")).alias("_x"),
-                                       F.max(F.struct("_node", "_text")).alias("_y")))
-    return both.where(similarity("_x._text", "_y._text") > 0).select("a", "b").checkpoint()
-
-
-def _rows(docs: DataFrame, key: str, text: str) -> DataFrame:
-    return docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"),
-                       F.xxhash64(text, key).alias("_row"))
+    spark = table.sparkSession
+    distinct = table.where("_digest is not null").groupBy(F.col("_digest").alias("_node"))
+    members = distinct.agg(F.any_value("_keys").alias("_keys"))
+    texts = left = None
+    number = 0
+    while True:
+        entries = members.select("_node", F.explode("_keys").alias("_key"))
+        heads = (entries.groupBy("_key").agg(F.min("_node").alias("_head"), F.count(F.lit(1)).alias("_n"))
+                 .where("_n > 1").drop("_n"))
+        (entries.join(heads, "_key").where("_node <> _head").select("_node", "_head").distinct()
+         .write.parquet(f"{place}/pairs-{number}"))
+        pairs = spark.read.parquet(f"{place}/pairs-{number}")
+        if pairs.isEmpty():
+            break
+        if texts is None:
+            ends = pairs.select(F.explode(F.array("_node", "_head")).alias("_node")).distinct()
+            distinct.agg(F.min("_row").alias("_row")).join(ends, "_node").write.parquet(f"{place}/wanted")
+            (table.select("_row", F.col("_input").getField(text).alias("_text"))
+             .join(spark.read.parquet(f"{place}/wanted"), "_row").select("_node", "_text")
+             .write.parquet(f"{place}/texts"))
+            texts = spark.read.parquet(f"{place}/texts")
+            left = texts.select("_node", F.lit(None).cast("binary").alias("_left")).limit(0)
+        met = (pairs.join(texts.withColumnRenamed("_node", "_head"), "_head")
+               .groupBy("_node").agg(F.collect_list(F.struct("_head", "_text")).alias("_heads")))
+        (met.join(texts, "_node").join(left, "_node", "left")
+         .select("_node", _compared("_text", "_left", "_heads._head", "_heads._text").alias("_c"))
+         .select("_node", "_c.*").write.parquet(f"{place}/compared/round={number}"))
+        members = spark.read.parquet(f"{place}/compared/round={number}")
+        left = members.select("_node", "_left")
+        number += 1
+    if not number:
+        return spark.createDataFrame([], "a long, b long")
+    return (spark.read.parquet(f"{place}/compared")
+            .select(F.col("_node").alias("a"), F.explode("_alike").alias("b")))
 
 
 def _classified(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row (_id, _row, _digest, _words, _class) per row of ``docs``."""
+    """One row (_input, _row, _words, _class) per row of ``docs``.
+
+    ``_input`` holds the row of ``docs`` and ``_row`` a number of its own.
+    """
     spark = docs.sparkSession
     place = scratch_dir(spark, "near-duplicates")
-    rows = _rows(docs, key, text)
-    _with_sketches(rows, "_text").drop("_text").write.parquet(f"{place}/sketches")
-    sketched = spark.read.parquet(f"{place}/sketches")
-
-    nodes = (sketched.where("_digest is not null").groupBy(F.col("_digest").alias("_node"))
-             .agg(F.min("_row").alias("_row"), F.any_value("_words").alias("_words"),
-                  F.any_value("_marks").alias("_marks"), F.any_value("_marks2").alias("_marks2"),
-                  F.any_value("_keys").alias("_keys")))
-    entries = nodes.select("_node", "_words", "_marks", "_marks2", F.explode("_keys").alias("_key"))
-    shared = entries.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    entries.join(shared, "_key").write.parquet(f"{place}/buckets")
-    buckets = spark.read.parquet(f"{place}/buckets")
-
-    links = spark.createDataFrame([], "a long, b long")
-    tried, classes = links, spark.createDataFrame([], "node long, component long")
-    for number in range(ROUNDS + 1):
-        known = (buckets.join(classes.withColumnRenamed("node", "_node"), "_node", "left")
-                 .withColumn("_class", F.coalesce("component", "_node")).drop("component"))
-        largest = (known.groupBy("_key", "_class").agg(F.count(F.lit(1)).alias("_n"))
-                   .groupBy("_key").agg(F.max(F.struct("_n", "_class")).alias("_top"),
-                                        F.count(F.lit(1)).alias("_classes"))
-                   .where("_classes > 1").select("_key", F.col("_top._class").alias("_largest")))
-        mixed = known.join(largest, "_key").checkpoint()
-        others = mixed.where("_class <> _largest").drop("_largest")
-        if number < ROUNDS:
-            member = F.struct(F.xxhash64("_node", F.lit(number)), "_node", "_words", "_marks", "_marks2", "_class")
-            heads = (mixed.where("_class = _largest").groupBy("_key").agg(F.min(member).alias("_m"))
-                     .select("_key", "_m._node", "_m._words", "_m._marks", "_m._marks2", "_m._class"))
-            pairs = _candidates(others, heads).groupBy("l_node", "_node").agg(F.count(F.lit(1)).alias("_n"))
-            pairs = pairs.groupBy("l_node").agg(F.max(F.struct("_n", "_node"))["_node"].alias("_node"))
-        else:
-            pairs = _candidates(others, mixed.drop("_largest"))
-        pairs = (pairs.select(F.least("l_node", "_node").alias("a"), F.greatest("l_node", "_node").alias("b"))
-                 .distinct().join(tried, ["a", "b"], "left_anti").checkpoint())
-        if pairs.isEmpty():
-            continue
-        tried = tried.union(pairs)
-        links = links.union(_confirmed(pairs, nodes, rows))
-        classes = connected_components(links)
-
-    return (sketched.join(classes.withColumnRenamed("node", "_digest"), "_digest", "left")
-            .select("_id", "_row", "_digest", "_words", F.coalesce("component", "_digest").alias("_class")))
+    (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_input"), _sketched(F.col(text)).alias("_s"))
+     .select("_input", "_s.*", F.monotonically_increasing_id().alias("_row")).write.parquet(f"{place}/sketches"))
+    table = spark.read.parquet(f"{place}/sketches")
+    classes = connected_components(_links(table, text, place)).withColumnRenamed("node", "_digest")
+    return (table.join(classes, "_digest", "left")
+            .select("_input", "_row", "_words", F.coalesce("component", "_digest").alias("_class")))
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_words``, ``class_id`` and ``class_size``.
 
     ``class_id`` is the least ``key`` of the near-duplicate class, ``class_size`` its
-    number of rows; a document without a partner is its own class. Texts belong together
-    if their words are at least 80 % alike by edit distance, directly or through others.
-    Null texts and texts without words have no partner. Rows with a null ``key`` take
-    part; a class of nothing else has a null ``class_id``. Repeated rows come back as
-    often as they occur. Other columns are ignored. An empty table gives no rows.
+    number of rows; a document without a partner is its own class. Texts are linked if
+    their words are at least 80 % alike by edit distance and they share a bucket, and
+    belong together if linked directly or through others. Texts that have 80 % of their
+    runs of five words in common practically always share a bucket; the more single words
+    are changed all over a text, the likelier a pair is missed. Null texts and texts
+    without words have no partner. Rows with a null ``key`` take part; a class of nothing
+    else has a null ``class_id``. Repeated rows come back as often as they occur. Other
+    columns are ignored. An empty table gives no rows.
     """
-    rows = _classified(docs, key, text)
+    rows = _classified(docs.select(key, text), key, text).select(
+        F.col("_input").getField(key).alias("_id"), "_words", "_class")
     heads = (rows.where("_class is not null").groupBy("_class")
              .agg(F.min("_id").alias("class_id"), F.count(F.lit(1)).alias("class_size")))
     return (rows.join(heads, "_class", "left")
@@ -297,10 +280,12 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     """``docs`` with one document of each near-duplicate class, the one with the least ``key``.
 
     Rows of equal ``key`` and text are copies too, also where the text has no words.
+    Columns stay as they are, whatever their names.
     """
-    rows = _classified(docs, key, text).where("_class is not null")
-    best = rows.groupBy("_class").agg(
-        F.min(F.struct(F.col("_id").isNull().alias("_none"), "_id", "_row")).alias("_best"))
-    others = (rows.join(best, "_class").where("_row <> _best._row").select("_row").distinct())
-    return (docs.withColumn("_row", F.xxhash64(text, key)).join(others, "_row", "left_anti")
-            .dropDuplicates(["_row"]).select(*docs.columns))
+    rows = _classified(docs, key, text)
+    row_id, row_text = (F.col("_input").getField(c) for c in (key, text))
+    rows = rows.withColumn("_class", F.coalesce("_class", F.xxhash64(row_id, row_text)))
+    rank = F.struct(row_id.isNull().alias("_none"), row_id.alias("_id"), "_row")
+    best = rows.groupBy("_class").agg(F.min(rank)["_row"].alias("_best"))
+    others = rows.select("_class", "_row").join(best, "_class").where("_row <> _best").select("_row")
+    return rows.join(others, "_row", "left_anti").select("_input.*")
