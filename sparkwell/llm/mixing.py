@@ -1,14 +1,14 @@
 """Mix documents so that the tokens of each domain reach a target share.
 
 A classifier trained on labelled documents gives every document a probability for each
-domain, so that a document counts towards several domains at once. Of all rates, never
-negative, for which the expected tokens of each domain match the targets, the documents
-get those that lie nearest to one. A rate is how often the document should be seen in
-training.
-
-These rates follow from one price per domain and the document's probabilities. Newton's
-method finds the prices; each step is one aggregation that returns a few numbers per
-domain, and no rate is ever stored or sent.
+domain, so that a document counts towards several domains at once. Document rates, never
+negative, are then fitted by least squares so that the expected tokens of each domain match
+the targets. A rate is how often the document should be seen in training.
+
+The fit is a projected gradient descent that starts with all rates at one. A document's
+gradient follows from its probabilities and one number per domain, and so does its rate
+from the numbers of all steps. Each step is one aggregation that returns the totals of the
+domains; no rate is ever stored or sent.
 """
 
 from __future__ import annotations
@@ -80,45 +80,43 @@ def reachable_targets(targets: dict[str, float], learned: list[str]) -> dict[str
     return {d: share / total if d in learned else 0.0 for d, share in targets.items()}
 
 
-def fitted_prices(measured: Callable[[np.ndarray], np.ndarray], shares: np.ndarray,
-                  tolerance: float = 0.002, max_passes: int = 100) -> np.ndarray:
-    """The price of each domain at which the totals reach ``shares``.
+def fitted_steps(measured: Callable[[list[np.ndarray]], np.ndarray], shares: np.ndarray,
+                 tolerance: float = 0.002, max_passes: int = 100) -> list[np.ndarray]:
+    """The gradient steps, one number per domain each, after which the totals reach ``shares``.
 
-    A document's rate is one less the prices times its probabilities, and at least zero.
-    ``measured`` returns for given prices the tokens per domain, how they answer to a
-    change of prices while no further rate reaches zero, half the sum of tokens times
-    squared rates, and the least price that a document pays. The rates nearest to one
-    belong to the minimum of a convex function of the prices, so steps that lower it
-    enough always lead there, unless no rates reach the targets: then a ValueError is raised.
+    ``measured`` returns the tokens per domain after given steps, and then how they answer
+    to a step while no further rate reaches zero. A step is scaled by that answer, so that
+    rare domains and overlapping ones need no more steps than others, and is shortened
+    until the squared error shrinks. If only tiny steps shrink it, no rates reach the
+    targets, and a ValueError is raised.
     """
     n = len(shares)
 
-    def look(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float]:
-        values = measured(prices)
-        return values[:n], values[n:-2].reshape(n, n), values[-2], values[-1]
+    def look(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        values = measured(steps)
+        return values[:n], values[n:].reshape(n, n)
 
-    prices = np.zeros(n)
-    present, response, squares, least = look(prices)
+    steps: list[np.ndarray] = []
+    present, response = look(steps)
     # The domain with the largest share keeps its present tokens.
     anchor = int(np.argmax(shares))
     size = present[anchor] / shares[anchor]
     if not size:
-        return prices
-    wanted, everything = shares * size, response
-    step, length = None, 1.0
+        return steps
+    everything, length = response, 1.0
+    weights = np.linalg.pinv(everything, rcond=1e-12, hermitian=True)
     for _ in range(max_passes):
-        error = present - wanted
+        error = present - shares * size
         if np.abs(error).max() <= tolerance * size:
-            return prices
-        # All rates are at least zero, so totals times such prices cannot be negative.
-        if least >= 0 and prices @ wanted < -tolerance * size * np.abs(prices).sum():
+            return steps
+        if length < 1e-4:
             break
-        if step is None:
-            step, length = np.linalg.pinv(response + 1e-8 * everything, rcond=1e-12) @ error, 1.0
-        tried = prices + length * step
+        scale = np.linalg.pinv(response + 1e-8 * everything, rcond=1e-12, hermitian=True)
+        tried = [*steps, length * (scale @ error)]
         found = look(tried)
-        if found[2] + tried @ wanted <= squares + prices @ wanted - 1e-4 * length * (step @ error):
-            prices, (present, response, squares, least), step = tried, found, None
+        left = found[0] - shares * size
+        if left @ weights @ left < (1 - 0.1 * length) * (error @ weights @ error):
+            steps, (present, response), length = tried, found, min(1.0, 2 * length)
         else:
             length /= 4
     raise ValueError(f"No rates reach the shares {shares.tolist()}; the nearest found give "
@@ -136,20 +134,21 @@ def fitted_rate(posteriors: DataFrame, targets: dict[str, float], tolerance: flo
     p = [F.col("_posterior")[i] for i in range(len(targets))]
     tokens = F.col("_tokens").cast("double")
 
-    def paid(prices: np.ndarray) -> Column:
-        return sum((F.lit(float(price)) * x for price, x in zip(prices, p)), F.lit(0.0))
+    def rate_after(steps: list[np.ndarray]) -> Column:
+        if not steps:
+            return F.lit(1.0)
+        return F.reduce(F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps]), F.lit(1.0),
+                        lambda rate, step: F.greatest(F.lit(0.0), rate - sum(
+                            (step[i] * x for i, x in enumerate(p)), F.lit(0.0))))
 
-    def measured(prices: np.ndarray) -> np.ndarray:
+    def measured(steps: list[np.ndarray]) -> np.ndarray:
         rate = F.col("_rate")
         used = F.when(rate > 0, tokens).otherwise(0.0)
-        row = posteriors.withColumn("_paid", paid(prices)).withColumn(
-            "_rate", F.greatest(F.lit(0.0), 1 - F.col("_paid"))).agg(
-            *[F.sum(tokens * rate * x) for x in p], *[F.sum(used * x * y) for x in p for y in p],
-            F.sum(tokens * rate * rate) / 2, F.min(F.when(tokens > 0, F.col("_paid")))).first()
+        row = posteriors.withColumn("_rate", rate_after(steps)).agg(
+            *[F.sum(tokens * rate * x) for x in p], *[F.sum(used * x * y) for x in p for y in p]).first()
         return np.array([v or 0.0 for v in row])
 
-    prices = fitted_prices(measured, np.array(list(targets.values())), tolerance)
-    return F.greatest(F.lit(0.0), 1 - paid(prices))
+    return rate_after(fitted_steps(measured, np.array(list(targets.values())), tolerance))
 
 
 def _rate(scored: DataFrame, targets: dict[str, float], learned: list[str]) -> Column:

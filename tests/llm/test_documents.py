@@ -187,6 +187,23 @@ def test_mixture_leaves_out_domains_without_labelled_documents(spark):
     assert rated.rate[rated.doc_id % 4 != 0].between(0.9, 1.2).all()
 
 
+def test_rates_equal_a_plain_projected_gradient(spark):
+    rng = np.random.default_rng(4)
+    posterior = rng.dirichlet([1, 1], 40)
+    tokens = rng.integers(1, 50, 40).astype(float)
+    table = spark.createDataFrame([(int(n), p.tolist()) for n, p in zip(tokens, posterior)],
+                                  "_tokens long, _posterior array<double>")
+    found = table.select(mixing.fitted_rate(table, {"a": 0.7, "b": 0.3}, 1e-6)).toPandas().iloc[:, 0]
+    weighted = posterior * tokens[:, None]
+    scale = np.linalg.inv(posterior.T @ weighted)
+    wanted = weighted.sum(axis=0)[0] / 0.7 * np.array([0.7, 0.3])
+    rate = np.ones(40)
+    for _ in range(5000):
+        rate = np.maximum(0, rate - posterior @ scale @ (rate @ weighted - wanted))
+    assert found.to_numpy() == pytest.approx(rate, abs=1e-3)
+    assert found @ weighted == pytest.approx(wanted, rel=1e-4)
+
+
 def test_mixture_that_cannot_be_met_raises(spark):
     table = spark.createDataFrame([(100, [0.8, 0.2]), (50, [0.6, 0.4])], "_tokens long, _posterior array<double>")
     with pytest.raises(ValueError, match="No rates reach"):
@@ -233,6 +250,16 @@ def test_licenses_with_and_without_errors(spark):
     assert (found[1].n_words, found[1].labels, found[1].score) == (0, "", 0)
 
 
+def test_errors_do_not_turn_one_license_into_another():
+    scanner = licenses.Scanner()
+    labels = {
+        "released under the MPL license": "", "Licensed under CC BY-ND 4.0": "cc-by-nd",
+        "Licenced under CC BY-NC 4.0": "cc-by-nc", "all rights deserved": "", "All right reserved.": "all-rights-reserved",
+        "Permision is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "under the Eclipse Public Licence": "epl"}
+    assert {text: scanner(text)[5] for text in labels} == labels
+
+
 def test_language_of_unseen_texts(spark):
     # Two made-up languages with syllables of their own.
     def speak(syllables, seed):
