@@ -3,7 +3,8 @@
 A notice of which at most ``k`` characters are wrong is cut into ``k + 1`` parts; one of
 them must stand in the text unchanged. Plain searches for the parts find the few places
 worth looking at, and there the ``regex`` library matches the whole notice with a bounded
-number of errors. Exact phrases of the common licenses are found along the way.
+number of errors. The word that tells a license from others has to be right. Exact phrases
+of the common licenses are found along the way.
 
 Texts are compared as lower-case words with single spaces between them, so line breaks and
 punctuation inside a notice do not matter.
@@ -29,19 +30,28 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-#: Notices to find with errors, and their labels.
+#: Notices to find with errors, their labels, and the word that tells them from other licenses.
 NOTICES = {
-    "released under the mit license": "mit",
-    "licensed under the apache license": "apache",
-    "gnu general public license": "gpl",
-    "gnu lesser general public license": "lgpl",
-    "mozilla public license": "mpl",
-    "redistribution and use in source and binary forms": "bsd",
-    "licensed under cc by 4 0": "cc-by",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "dedicated to the public domain": "public-domain",
-    "all rights reserved": "all-rights-reserved",
+    "released under the mit license": ("mit", "mit"),
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": ("mit", "software"),
+    "licensed under the apache license": ("apache", "apache"),
+    "spdx license identifier apache 2 0": ("apache", "apache"),
+    "gnu general public license": ("gpl", "gnu"),
+    "gnu lesser general public license": ("lgpl", "lesser"),
+    "gnu affero general public license": ("agpl", "affero"),
+    "mozilla public license": ("mpl", "mozilla"),
+    "eclipse public license": ("epl", "eclipse"),
+    "redistribution and use in source and binary forms": ("bsd", "redistribution"),
+    "permission to use copy modify and or distribute this software for any purpose with or without fee "
+    "is hereby granted provided that the above copyright notice": ("isc", "provided"),
+    "this is free and unencumbered software released into the public domain": ("unlicense", "unencumbered"),
+    "licensed under cc by 4 0": ("cc-by", "by"),
+    "licensed under cc by sa 4 0": ("cc-by-sa", "sa"),
+    "licensed under cc by nc 4 0": ("cc-by-nc", "nc"),
+    "licensed under cc by nd 4 0": ("cc-by-nd", "nd"),
+    "cc0 1 0 universal": ("cc0", "cc0"),
+    "dedicated to the public domain": ("public-domain", "public"),
+    "all rights reserved": ("all-rights-reserved", "reserved"),
 }
 #: One error is allowed per so many characters.
 CHARS_PER_ERROR = 15
@@ -54,6 +64,7 @@ _FOUND = ("n_words long, n_base long, first_word long, last_word long, base_labe
 class Notice:
     text: bytes
     label: str
+    word: bytes
 
     @property
     def errors(self) -> int:
@@ -68,9 +79,9 @@ class Notice:
 class Scanner:
     """Finds phrases and notices in one text after the other."""
 
-    def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES):
+    def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, str]] = NOTICES):
         self.phrases = [(f" {p} ".encode(), label) for p, label in phrases.items()]
-        self.notices = [Notice(n.encode(), label) for n, label in notices.items()]
+        self.notices = [Notice(n.encode(), label, word.encode()) for n, (label, word) in notices.items()]
         self.matchers = [regex.compile(rb"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(n.text), n.errors))
                          for n in self.notices]
 
@@ -113,7 +124,7 @@ class Scanner:
                 while at >= 0:
                     low = max(0, at - offset - notice.errors - 1)
                     match = matcher.search(plain, low, at - offset + len(notice.text) + notice.errors + 1)
-                    if match:
+                    if match and notice.word in match.group().split():
                         place = (notice.label, match.start())
                         errors = sum(match.fuzzy_counts)
                         if place not in found or errors < found[place][3]:
