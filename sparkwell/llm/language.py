@@ -37,7 +37,8 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     """A dictionary for each language of the labelled ``docs``, the most frequent language first.
 
     It joins excerpts of ``EXCERPT_CHARS`` from at most ``DOCS_PER_LANGUAGE`` documents per
-    language, chosen by the hash of their key. Rows without key or language are left out,
+    language, chosen by the hash of their key. An excerpt comes from any place of its text,
+    so that common openings do not fill the dictionary. Rows without key or language are left out,
     and so are languages whose chosen documents have no letters.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(key).isNotNull()).select(key, lang)
@@ -45,9 +46,11 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     chosen = (labelled.withColumn("_number", number).where(F.col("_number") <= DOCS_PER_LANGUAGE)
               .select(key, lang).distinct())
     counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
+    room = F.greatest(F.char_length(text) - 4 * EXCERPT_CHARS, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64(key, text), room) + 1).cast("int")
     # A few hundred keys per language, which every task can hold.
     rows = (docs.select(key, text, lang).join(F.broadcast(chosen), [key, lang])
-            .select(lang, F.substring(text, 1, 4 * EXCERPT_CHARS).alias("_text")).distinct().collect())
+            .select(lang, F.substring(text, start, 4 * EXCERPT_CHARS).alias("_text")).distinct().collect())
     excerpts: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r[0], r[1] or "")):
         excerpts.setdefault(row[0], []).append(_letters(row[1])[:EXCERPT_CHARS])
