@@ -238,19 +238,15 @@ def _links(table: DataFrame, text: str, place: str) -> DataFrame:
             .select(F.col("_node").alias("a"), F.explode("_alike").alias("b")))
 
 
-def _classified(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row (_input, _row, _words, _class) per row of ``docs``.
+def _classified(docs: DataFrame, key: str, text: str, place: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of ``docs`` (_input, _digest, _words, _row), and the class of each digest with a partner.
 
     ``_input`` holds the row of ``docs`` and ``_row`` a number of its own.
     """
-    spark = docs.sparkSession
-    place = scratch_dir(spark, "near-duplicates")
     (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_input"), _sketched(F.col(text)).alias("_s"))
      .select("_input", "_s.*", F.monotonically_increasing_id().alias("_row")).write.parquet(f"{place}/sketches"))
-    table = spark.read.parquet(f"{place}/sketches")
-    classes = connected_components(_links(table, text, place)).withColumnRenamed("node", "_digest")
-    return (table.join(classes, "_digest", "left")
-            .select("_input", "_row", "_words", F.coalesce("component", "_digest").alias("_class")))
+    table = docs.sparkSession.read.parquet(f"{place}/sketches")
+    return table, connected_components(_links(table, text, place)).withColumnRenamed("node", "_digest")
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -266,8 +262,9 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     else has a null ``class_id``. Repeated rows come back as often as they occur. Other
     columns are ignored. An empty table gives no rows.
     """
-    rows = _classified(docs.select(key, text), key, text).select(
-        F.col("_input").getField(key).alias("_id"), "_words", "_class")
+    table, classes = _classified(docs.select(key, text), key, text, scratch_dir(docs.sparkSession, "near-duplicates"))
+    rows = table.select(F.col("_input").getField(key).alias("_id"), "_words", "_digest").join(
+        classes, "_digest", "left").withColumn("_class", F.coalesce("component", "_digest"))
     heads = (rows.where("_class is not null").groupBy("_class")
              .agg(F.min("_id").alias("class_id"), F.count(F.lit(1)).alias("class_size")))
     return (rows.join(heads, "_class", "left")
@@ -282,10 +279,16 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     Rows of equal ``key`` and text are copies too, also where the text has no words.
     Columns stay as they are, whatever their names.
     """
-    rows = _classified(docs, key, text)
+    place = scratch_dir(docs.sparkSession, "near-duplicates")
+    table, classes = _classified(docs, key, text, place)
     row_id, row_text = (F.col("_input").getField(c) for c in (key, text))
-    rows = rows.withColumn("_class", F.coalesce("_class", F.xxhash64(row_id, row_text)))
-    rank = F.struct(row_id.isNull().alias("_none"), row_id.alias("_id"), "_row")
+    rows = (table.select(row_id.alias("_id"), "_row", "_digest",
+                         F.when(F.col("_digest").isNull(), F.xxhash64(row_id, row_text)).alias("_wordless"))
+            .join(classes, "_digest", "left")
+            .select("_id", "_row", F.coalesce("component", "_digest", "_wordless").alias("_class")))
+    rank = F.struct(F.col("_id").isNull().alias("_none"), "_id", "_row")
     best = rows.groupBy("_class").agg(F.min(rank)["_row"].alias("_best"))
-    others = rows.select("_class", "_row").join(best, "_class").where("_row <> _best").select("_row")
-    return rows.join(others, "_row", "left_anti").select("_input.*")
+    # Stored, so that Spark knows their size when it chooses how to take them out of the documents.
+    rows.join(best, "_class").where("_row <> _best").select("_row").write.parquet(f"{place}/others")
+    others = docs.sparkSession.read.parquet(f"{place}/others")
+    return table.join(others, "_row", "left_anti").select("_input.*")
