@@ -66,6 +66,23 @@ def test_history_per_batch_and_restart(spark, model, scratch_dir):
         ss.snapshot_history(hist, f"{scratch_dir}/snap-", at=0)
 
 
+def test_several_folders_have_one_history(spark, model, scratch_dir):
+    folders = [f"{scratch_dir}/{name}" for name in "abc"]
+    for i, (folder, lines) in enumerate(zip(folders + folders[:1], [FILE0, FILE1, FILE2, FILE2])):
+        land(spark, folder, i, f"f{i}", lines, T0 + dt.timedelta(hours=i))
+    landing = [f"{folder}/landing" for folder in folders]
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    ss.run_sentiment_streams(spark, model, landing, out, ck, term="acme")
+    land(spark, folders[1], 4, "f4", FILE2, T0 + dt.timedelta(hours=4))
+    history = ss.run_sentiment_streams(spark, model, landing, out, ck, term="acme", timeout_s=300)
+    got = [(r.batch_id, r.file_name, [tuple(c) for c in r.counts]) for r in history.orderBy("batch_id").collect()]
+    assert got == [(0, "f0", [("0", 1), ("1", 2)]), (1, "f1", []), (2, "f2", [("0", 1)]), (3, "f3", [("0", 1)]),
+                   (4, "f4", [("0", 1)])]
+    assert all(len(entry.files) == 1 for entry in ss._history_entries(spark, out).collect())
+    classified = sorted((r.batch_id, r.line_id) for r in ss.read_classified(spark, out).collect())
+    assert classified == [(0, 0), (0, 1), (0, 5), (2, 2000), (3, 3000), (4, 4000)]
+
+
 def test_cap_resets_per_batch(spark, model, scratch_dir):
     many = ['{"text":"acme good %d"}' % i for i in range(7)]
     land(spark, scratch_dir, 0, "f0", many, T0)
