@@ -113,6 +113,17 @@ def test_top_items_equal_full_search_with_ties(spark):
     assert recommend.top_items(user_table, item_table.limit(0), 5).collect() == []
 
 
+def test_item_blocks_reach_the_driver_once(spark, monkeypatch):
+    # Made-up factors of equal length, so that no item can be left out.
+    items = spark.range(100).selectExpr("id item_id", "array(float(1), float(if(id % 2 = 0, 1, -1))) features")
+    users = spark.createDataFrame([(1, [1.0, 1.0])], "user_id long, features array<float>")
+    rows, collect = [], type(items).collect
+    monkeypatch.setattr(type(items), "collect", lambda self: rows.append(collect(self)) or rows[-1])
+    top = recommend.top_items(users, items, 3, block=10)
+    assert sum(len(r) for r in rows if r and "features" in r[0]) == 100
+    assert [r.item_id for r in collect(top.orderBy("rank"))] == [0, 2, 4]
+
+
 def test_holdout_error_of_later_ratings(spark, sf_mid):
     cutoff = dt.datetime(2031, 6, 1)
     row = ratings.recommender_holdout_error(spark, sf_mid).collect()[0]
