@@ -1,6 +1,7 @@
 """Streaming jobs over small made-up deliveries written by the test."""
 
 import datetime as dt
+import os
 import time
 
 import pytest
@@ -83,6 +84,14 @@ def test_several_folders_have_one_history(spark, model, scratch_dir):
     assert classified == [(0, 0), (0, 1), (0, 5), (2, 2000), (3, 3000), (4, 4000)]
 
 
+def test_dedupe_state_has_two_partitions_for_each_core(spark, scratch_dir):
+    land(spark, scratch_dir, 0, "f0", ['{"id":1,"text":"acme good"}'], T0)
+    with ss._settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        ss.run_to_end(ss.start_dedupe(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    stored = [name for name in os.listdir(f"{scratch_dir}/ck/state/0") if name.isdigit()]
+    assert len(stored) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_cap_resets_per_batch(spark, model, scratch_dir):
     many = ['{"text":"acme good %d"}' % i for i in range(7)]
     land(spark, scratch_dir, 0, "f0", many, T0)
