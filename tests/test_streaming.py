@@ -84,6 +84,25 @@ def test_several_folders_have_one_history(spark, model, scratch_dir):
     assert classified == [(0, 0), (0, 1), (0, 5), (2, 2000), (3, 3000), (4, 4000)]
 
 
+def test_backlog_has_an_entry_for_each_delivery(spark, model, scratch_dir):
+    files = [FILE0, FILE1, FILE2, FILE2]
+    for i, lines in enumerate(files):
+        land(spark, scratch_dir, i, f"f{i}", lines, T0 + dt.timedelta(hours=i))
+    out, args = f"{scratch_dir}/out", (f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck", "acme")
+    ss.run_sentiment_backlog(spark, model, *args, files_per_batch=3)
+    land(spark, scratch_dir, 4, "f4", FILE0, T0 + dt.timedelta(hours=4))
+    history = ss.run_sentiment_backlog(spark, model, *args, files_per_batch=3, timeout_s=300)
+    got = [(r.batch_id, r.file_name, r.landed_at, [tuple(c) for c in r.counts])
+           for r in history.orderBy("batch_id").collect()]
+    counts = [[("0", 1), ("1", 2)], [], [("0", 1)], [("0", 1)], [("0", 1), ("1", 2)]]
+    assert got == [(i, f"f{i}", T0 + dt.timedelta(hours=i), n) for i, n in enumerate(counts)]
+    entries = {r.file_name: r for r in ss._history_entries(spark, out).collect()}
+    assert len({r.group for r in entries.values()}) == 3
+    assert {d.reason: d.n for d in entries["f0"].dropped} == {"empty": 1, "no_text": 1, "not_json": 1}
+    classified = sorted((r.batch_id, r.line_id) for r in ss.read_classified(spark, out).collect())
+    assert classified == [(0, 0), (0, 1), (0, 5), (2, 2000), (3, 3000), (4, 4000), (4, 4001), (4, 4005)]
+
+
 def test_dedupe_state_has_two_partitions_for_each_core(spark, scratch_dir):
     land(spark, scratch_dir, 0, "f0", ['{"id":1,"text":"acme good"}'], T0)
     with ss._settings(spark, {"spark.sql.shuffle.partitions": "50"}):
