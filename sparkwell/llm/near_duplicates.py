@@ -195,6 +195,21 @@ def _compared(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series
         yield pd.DataFrame(rows, columns=["_alike", "_left", "_keys"])
 
 
+def _with_rows(table: DataFrame, rows: DataFrame, among: bool = True) -> DataFrame:
+    """The rows of ``table`` whose ``_row`` is, or with ``among`` off is not, in ``rows``.
+
+    No row of ``table`` is moved for it: ``rows`` is sent to every task as one bit for each
+    row of ``table``.
+    """
+    marks = rows.groupBy(F.bitmap_bucket_number("_row").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_row")).alias("_bits"))
+    place = F.bitmap_bit_position("_row")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")), F.lit(0)) == 1
+    return (table.join(F.broadcast(marks), F.bitmap_bucket_number("_row") == F.col("_bucket"), "left")
+            .where(marked if among else ~marked).drop("_bucket", "_bits"))
+
+
 def _links(table: DataFrame, text: str, place: str) -> DataFrame:
     """Links (a, b) between the digests of different texts that are alike.
 
@@ -218,10 +233,9 @@ def _links(table: DataFrame, text: str, place: str) -> DataFrame:
             break
         if texts is None:
             ends = pairs.select(F.explode(F.array("_node", "_head")).alias("_node")).distinct()
-            distinct.agg(F.min("_row").alias("_row")).join(ends, "_node").write.parquet(f"{place}/wanted")
-            (table.select("_row", F.col("_input").getField(text).alias("_text"))
-             .join(spark.read.parquet(f"{place}/wanted"), "_row").select("_node", "_text")
-             .write.parquet(f"{place}/texts"))
+            wanted = distinct.agg(F.min("_row").alias("_row")).join(ends, "_node").select("_row")
+            (_with_rows(table.select("_row", F.col("_digest").alias("_node"), F.col("_input").getField(text).alias("_text")),
+                        wanted).drop("_row").write.parquet(f"{place}/texts"))
             texts = spark.read.parquet(f"{place}/texts")
             left = texts.select("_node", F.lit(None).cast("binary").alias("_left")).limit(0)
         met = (pairs.join(texts.withColumnRenamed("_node", "_head"), "_head")
@@ -288,7 +302,7 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
             .select("_id", "_row", F.coalesce("component", "_digest", "_wordless").alias("_class")))
     rank = F.struct(F.col("_id").isNull().alias("_none"), "_id", "_row")
     best = rows.groupBy("_class").agg(F.min(rank)["_row"].alias("_best"))
-    # Stored, so that Spark knows their size when it chooses how to take them out of the documents.
+    # Stored, so that the classes are not looked up again for every use of the documents.
     rows.join(best, "_class").where("_row <> _best").select("_row").write.parquet(f"{place}/others")
     others = docs.sparkSession.read.parquet(f"{place}/others")
-    return table.join(others, "_row", "left_anti").select("_input.*")
+    return _with_rows(table, others, among=False).select("_input.*")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from sparkwell.llm import near_duplicates
 from sparkwell.llm.words import word_hashes
@@ -57,3 +58,18 @@ def test_copies_among_texts_with_a_common_passage_equal_those_of_all_pairs(spark
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == sorted(
         (i, " ".join(texts[i]), "kept", 7, 8, 9) for i in range(0, len(texts), 3))
+
+
+def test_rows_are_picked_without_moving_the_table(spark):
+    table = spark.range(100_000, numPartitions=3).select(F.monotonically_increasing_id().alias("_row"), "id")
+    chosen = table.where("id % 7 = 0 or id between 40000 and 50000")
+    rows = chosen.select("_row")
+    picked = near_duplicates._with_rows(table, rows)
+    assert sorted(picked.collect()) == sorted(chosen.collect())
+    others = near_duplicates._with_rows(table, rows, among=False)
+    assert sorted(others.collect()) == sorted(table.exceptAll(chosen).collect())
+    assert near_duplicates._with_rows(table, rows.limit(0), among=False).count() == 100_000
+    # A shuffle of the table would have its other column in it.
+    shuffled = spark.range(10).select(F.col("id").alias("_row"), F.lit("text").alias("text"))
+    plan = near_duplicates._with_rows(shuffled, rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
