@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -60,9 +60,14 @@ def with_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], ke
             posterior = F.array(*[F.lit(p) for p in certain])
         else:
             known = F.array_position(F.array(*[F.lit(float(i)) for i in seen]), F.col("_label")) - 1
-            model = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
-                                       regParam=0.003, maxIter=40, probabilityCol="_p", rawPredictionCol="_raw",
-                                       predictionCol="_guess").fit(training.withColumn("_label", known.cast("double")))
+            fitted = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
+                                        regParam=0.003, maxIter=40, probabilityCol="_p", rawPredictionCol="_raw",
+                                        predictionCol="_guess").fit(training.withColumn("_label", known.cast("double")))
+            # A fitted model holds its training summary and with it the session, which cannot be
+            # sent to tasks once a query was observed; a stored model has no summary.
+            stored = scratch_dir(docs.sparkSession, "domain-model")
+            fitted.save(stored)
+            model = LogisticRegressionModel.load(stored)
             counted = model.transform(counted).withColumn("_p", vector_to_array("_p"))
             posterior = F.array(*[F.col("_p")[seen.index(i)] if i in seen else F.lit(0.0)
                                   for i in range(len(domains))])

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sparkwell.llm import decontaminate, language, licenses, mixing, near_duplicates, quality, sharding
@@ -187,6 +188,16 @@ def test_mixture_leaves_out_domains_without_labelled_documents(spark):
     assert rated.rate[rated.doc_id % 4 != 0].between(0.9, 1.2).all()
 
 
+def test_two_domains_are_mixed_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    rows = [(i, made_up(20, i, 300) + (" bad awful" if i % 4 == 0 else "")) for i in range(100)]
+    labelled = spark.createDataFrame([(i, "toxic" if i % 4 == 0 else "good") for i, _ in rows],
+                                     "doc_id long, domain string")
+    rated = mixing.document_rates(documents(spark, rows), labelled, {"good": 0.9, "toxic": 0.1})
+    assert seen.get == {"n": 3} and rated.count() == 100
+
+
 def test_rates_equal_a_plain_projected_gradient(spark):
     rng = np.random.default_rng(4)
     posterior = rng.dirichlet([1, 1], 40)
