@@ -210,6 +210,22 @@ def _with_rows(table: DataFrame, rows: DataFrame, among: bool = True) -> DataFra
             .where(marked if among else ~marked).drop("_bucket", "_bits"))
 
 
+def _meetings(members: DataFrame) -> DataFrame:
+    """Rows (_node, _head): the members of each bucket with the one of least digest."""
+    # Dealt out by bucket once, both to find the heads and to meet them. The join needs rows without
+    # nulls; without this condition the two uses would differ, and be dealt out each by itself.
+    entries = (members.select("_node", F.explode("_keys").alias("_key")).where("_node is not null and _key is not null")
+               .repartition("_key"))
+    heads = (entries.groupBy("_key").agg(F.min("_node").alias("_head"), F.count(F.lit(1)).alias("_n"))
+             .where("_n > 1").drop("_n"))
+    return entries.join(heads, "_key").where("_node <> _head").select("_node", "_head").distinct()
+
+
+def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows (_node, _text) of ``texts`` for ``nodes``, so that a join moves no others."""
+    return _with_rows(texts, texts.join(nodes.distinct(), "_node").select("_row")).drop("_row")
+
+
 def _links(table: DataFrame, text: str, place: str) -> DataFrame:
     """Links (a, b) between the digests of different texts that are alike.
 
@@ -223,11 +239,7 @@ def _links(table: DataFrame, text: str, place: str) -> DataFrame:
     texts = left = None
     number = 0
     while True:
-        entries = members.select("_node", F.explode("_keys").alias("_key"))
-        heads = (entries.groupBy("_key").agg(F.min("_node").alias("_head"), F.count(F.lit(1)).alias("_n"))
-                 .where("_n > 1").drop("_n"))
-        (entries.join(heads, "_key").where("_node <> _head").select("_node", "_head").distinct()
-         .write.parquet(f"{place}/pairs-{number}"))
+        _meetings(members).write.parquet(f"{place}/pairs-{number}")
         pairs = spark.read.parquet(f"{place}/pairs-{number}")
         if pairs.isEmpty():
             break
@@ -235,12 +247,13 @@ def _links(table: DataFrame, text: str, place: str) -> DataFrame:
             ends = pairs.select(F.explode(F.array("_node", "_head")).alias("_node")).distinct()
             wanted = distinct.agg(F.min("_row").alias("_row")).join(ends, "_node").select("_row")
             (_with_rows(table.select("_row", F.col("_digest").alias("_node"), F.col("_input").getField(text).alias("_text")),
-                        wanted).drop("_row").write.parquet(f"{place}/texts"))
+                        wanted).write.parquet(f"{place}/texts"))
             texts = spark.read.parquet(f"{place}/texts")
             left = texts.select("_node", F.lit(None).cast("binary").alias("_left")).limit(0)
-        met = (pairs.join(texts.withColumnRenamed("_node", "_head"), "_head")
+        met = (pairs.join(_texts_of(texts, pairs.select(F.col("_head").alias("_node"))).withColumnRenamed("_node", "_head"),
+                          "_head")
                .groupBy("_node").agg(F.collect_list(F.struct("_head", "_text")).alias("_heads")))
-        (met.join(texts, "_node").join(left, "_node", "left")
+        (met.join(_texts_of(texts, pairs.select("_node")), "_node").join(left, "_node", "left")
          .select("_node", _compared("_text", "_left", "_heads._head", "_heads._text").alias("_c"))
          .select("_node", "_c.*").write.parquet(f"{place}/compared/round={number}"))
         members = spark.read.parquet(f"{place}/compared/round={number}")

@@ -1,6 +1,7 @@
 """Near-duplicate classes against all pairs, on texts made up for each case."""
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -73,3 +74,24 @@ def test_rows_are_picked_without_moving_the_table(spark):
     shuffled = spark.range(10).select(F.col("id").alias("_row"), F.lit("text").alias("text"))
     plan = near_duplicates._with_rows(shuffled, rows)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_members_are_dealt_out_once_to_meet_the_head_of_their_bucket(spark, scratch_dir):
+    rows = [(3, [1, 2]), (5, [2, 4]), (4, [1, 2]), (9, [7]), (8, None)]
+    spark.createDataFrame(rows, "_node long, _keys array<long>").write.parquet(f"{scratch_dir}/members")
+    members = spark.read.parquet(f"{scratch_dir}/members")
+    met = near_duplicates._meetings(members)
+    assert sorted(map(tuple, met.collect())) == [(4, 3), (5, 3)]
+    assert "ReusedExchange" in met._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_the_texts_of_a_comparison_are_moved(spark, capsys):
+    texts = spark.range(1000, numPartitions=3).select(
+        F.monotonically_increasing_id().alias("_row"), F.col("id").alias("_node"), F.concat(F.lit("text "), "id").alias("_text"))
+    chosen = texts.where("_node % 9 = 0").drop("_row")
+    picked = near_duplicates._texts_of(texts, chosen.select("_node").union(chosen.select("_node")))
+    assert sorted(picked.collect()) == sorted(chosen.collect())
+    capsys.readouterr()
+    picked.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved and not any("_text" in columns for columns in moved)
