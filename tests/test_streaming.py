@@ -103,6 +103,20 @@ def test_backlog_has_an_entry_for_each_delivery(spark, model, scratch_dir):
     assert classified == [(0, 0), (0, 1), (0, 5), (2, 2000), (3, 3000), (4, 4000), (4, 4001), (4, 4005)]
 
 
+def test_backlog_looks_files_up_with_one_task_for_each_core(spark, model, scratch_dir, monkeypatch):
+    land(spark, scratch_dir, 0, "f0", FILE0, T0)
+    before, wait, held = spark.conf.get(ss.LOOKUP_TASKS), ss._await, []
+
+    def waited(query, timeout_s):
+        wait(query, timeout_s)
+        held.append(spark.conf.get(ss.LOOKUP_TASKS))
+    monkeypatch.setattr(ss, "_await", waited)
+    history = ss.run_sentiment_backlog(spark, model, *(f"{scratch_dir}/{name}" for name in ("landing", "out", "ck")))
+    assert history.count() == 1
+    assert held == [str(spark.sparkContext.defaultParallelism)]
+    assert spark.conf.get(ss.LOOKUP_TASKS) == before
+
+
 def test_dedupe_state_has_two_partitions_for_each_core(spark, scratch_dir):
     land(spark, scratch_dir, 0, "f0", ['{"id":1,"text":"acme good"}'], T0)
     with ss._settings(spark, {"spark.sql.shuffle.partitions": "50"}):
