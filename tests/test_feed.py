@@ -1,5 +1,6 @@
 import json
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,3 +135,18 @@ def test_drop_counts_are_stored_with_the_posts(spark, sf_small, scratch_dir):
     assert stored == {r.reason: r.n for r in feed.feed_line_quarantine_summary(spark, sf_small).collect()}
     assert posts.count() + sum(stored.values()) == lines.count()
     assert feed.store_posts(lines.limit(0), f"{scratch_dir}/none").count() == 0
+
+
+def test_only_single_members_are_typed(spark):
+    plan = feed.tag_feed_lines(spark.createDataFrame([], SCHEMAS["feed_lines"]))._jdf.queryExecution().analyzed()
+    typed = set(re.findall(r"schema_of_variant\((?:try_variant_get\()?(\w+)#\d+(?:, (\$[^,]*))?", plan.toString()))
+    assert typed == {("_text_v", ""), ("_id_v", ""), ("_created_v", ""), ("_user_v", "$.id"), ("_user_v", "$.handle")}
+
+
+def test_members_of_a_user_that_is_no_object(spark):
+    # Made-up posts.
+    users = ['{"id":7,"handle":"h"}', '{"id":"7","handle":1}', '[{"id":7}]', '"id"', "null", "{}"]
+    rows = [(i, "f", i, None, ' {"text":"a","user":%s}' % user) for i, user in enumerate(users)]
+    tagged = feed.tag_feed_lines(spark.createDataFrame(rows, SCHEMAS["feed_lines"])).orderBy("line_id").collect()
+    assert [r.reason for r in tagged] == [None] * 6
+    assert [(r.user_id, r.handle) for r in tagged] == [(7, "h")] + [(None, None)] * 5
