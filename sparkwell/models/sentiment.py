@@ -63,8 +63,12 @@ def _array_literal(values: list) -> Column:
 
 
 def present_terms(tokens: Column, terms: list[str]) -> Column:
-    """Distinct vocabulary terms that occur in ``tokens``."""
-    return F.array_intersect(tokens, _array_literal(terms).cast("array<string>"))
+    """Distinct vocabulary terms that occur in ``tokens``, in the order of their first places.
+
+    The terms are a literal list, which Spark turns into one hash set for all rows;
+    ``array_intersect`` would build a set of the whole vocabulary for each.
+    """
+    return F.array_distinct(F.filter(tokens, lambda t: t.isin(*terms)))
 
 
 def presence_ranks(tokens: Column, terms: list[str]) -> Column:
@@ -125,7 +129,7 @@ class SentimentModel:
     def score_diff(self, tokens: Column) -> Column:
         """score(1) - score(0) for a token array."""
         vocab, weights, base = self._literals()
-        present = F.array_intersect(tokens, vocab)
+        present = present_terms(tokens, self.terms)
         gain = F.aggregate(
             present, F.lit(0.0),
             lambda acc, t: acc + F.element_at(weights, F.array_position(vocab, t).cast("int")))

@@ -21,7 +21,7 @@ from sparkwell.models.sentiment import SentimentModel
 from sparkwell.operators.sketches import heavy_hitters
 from sparkwell.session import job_dir
 from sparkwell.sources.sinks import read_latest, write_table
-from sparkwell.sources.tables import read_table
+from sparkwell.sources.tables import read_table, spread_rows
 
 # Reasons a labelled post is rejected, in the order they are checked.
 CORPUS_REASONS = ("bad_label", "null_text")
@@ -203,7 +203,7 @@ def fitted_model(spark: SparkSession, data_dir: str, marks_negation: bool = Fals
     docs = (tagged.where(F.col("reason").isNull())
             .groupBy("post_id", "label").agg(F.min("text").alias("text")))
     write_table(docs, f"{out}/documents")
-    staged = with_text_stages(read_latest(spark, f"{out}/documents"), stop_terms(spark, data_dir))
+    staged = with_text_stages(spread_rows(read_latest(spark, f"{out}/documents")), stop_terms(spark, data_dir))
     model = fit_sentiment(staged, marks_negation=marks_negation)
     name = "model_negation" if marks_negation else "model"
     write_table(model.to_frame(spark), f"{out}/{name}")

@@ -183,3 +183,25 @@ def test_string_negation_marking_equals_array_form(spark):
                      mark_negation(F.split("s", " ", -1)).alias("a")).collect()
     for t, r in zip(texts, rows):
         assert r.m == r.a == textref.mark(t.split(" ")), t
+
+
+def test_stored_documents_are_tokenised_on_all_cores(spark, sf_small, monkeypatch):
+    fit, tasks = corpus.fit_sentiment, []
+
+    def counted(staged, **options):
+        tasks.append(staged.rdd.getNumPartitions())
+        return fit(staged, **options)
+    monkeypatch.setattr(corpus, "fit_sentiment", counted)
+    corpus.fitted_model(spark, sf_small)
+    assert tasks[0] >= spark.sparkContext.defaultParallelism
+
+
+def test_present_terms_keep_the_order_of_the_text(spark):
+    from sparkwell.models.sentiment import present_terms
+    # Made-up tokens.
+    tokens = spark.createDataFrame([(["b", "x", "a", "", "b"],), ([],), (None,)], "t array<string>")
+    many = [f"term{i}" for i in range(20)] + ["a", "", "b"]
+    for terms, want in (many, [["b", "a", ""], [], None]), (["a"], [["a"], [], None]), ([], [[], [], None]):
+        present = tokens.select(present_terms(F.col("t"), terms).alias("p"))
+        assert [r.p for r in present.collect()] == want
+        assert "array_intersect" not in present._jdf.queryExecution().toString()
